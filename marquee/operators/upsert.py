@@ -1,16 +1,23 @@
 """Keeping the winning row per key across repeated loads.
 
-A table is a folder of immutable versions (``v000001``, ``v000002``, ...) plus a commit log with
-one small JSON entry per version.  An upsert reads the current version, adds the new load,
-keeps the winning row per key and writes the result as the next version; its log entry is
-written last, so a job that dies half way leaves the current version untouched and its orphaned
-files are never read.  The winner is chosen by a total order on the rows, so loading the same
-rows again yields a version equal to the current one, and the order in which loads arrive does
-not change the final table.
+A table is a folder of immutable versions plus a commit log with one small JSON entry per
+version.  Rows are spread over a fixed number of hash buckets of the key.  An upsert rewrites
+only the buckets its load touches: it reads those buckets of the current version, adds the load,
+keeps the winning row per key and writes the merged buckets into a new version folder; the other
+buckets are carried over by reference.  The log entry, written last, lists the folder that holds
+each bucket (at most ``buckets`` entries), so a job that dies half way leaves the current
+version untouched, and its orphaned folder, named for that attempt, is never read and never
+blocks a retry.  Two writers racing for the same version number cannot both commit: the second
+log entry finds the first and fails.
+
+The winner is chosen by a total order on the rows, so loading the same rows again yields a
+version equal to the current one, and the order in which loads arrive does not change the final
+table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,7 +26,12 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_n_per_group
 
-_LOG_SCHEMA = "path string, version int"
+# Hash buckets of a new table.  Each bucket is rewritten whole when a load touches it, so on a
+# large table choose enough buckets to keep one bucket to about a gigabyte.
+DEFAULT_BUCKETS = 64
+
+_LOG_SCHEMA = "version int, buckets int, files array<struct<bucket: int, path: string>>"
+_BUCKET = "__bucket"
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
@@ -31,6 +43,10 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataF
     return top_n_per_group(df, [key], order_by, n=1, name="__rank").drop("__rank")
 
 
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def _log_path(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
@@ -53,7 +69,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     commit = _last_commit(spark, table)
     if commit is None:
         raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(commit["path"])
+    return spark.read.parquet(*[f["path"] for f in commit["files"]])
 
 
 def upsert_latest(
@@ -62,16 +78,39 @@ def upsert_latest(
     load: DataFrame,
     key: str,
     order_by: Sequence[Column],
+    buckets: int = DEFAULT_BUCKETS,
 ) -> int:
     """Merge ``load`` into the versioned table at ``table``; the first row per key wins.
 
+    ``buckets`` applies when the table is created; later upserts keep the table's own count.
     Returns the number of the version written.
     """
     commit = _last_commit(spark, table)
+    if commit is not None:
+        buckets = commit["buckets"]
+    current = {} if commit is None else {f["bucket"]: f["path"] for f in commit["files"]}
     version = 1 if commit is None else commit["version"] + 1
-    merged = load if commit is None else spark.read.parquet(commit["path"]).unionByName(load)
-    path = f"{table.rstrip('/')}/v{version:06d}"
-    latest_per_key(merged, key, order_by).write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(path, version)], _LOG_SCHEMA)
+
+    load = load.withColumn(_BUCKET, _bucket_of(key, buckets))
+    # The touched bucket numbers: at most ``buckets`` small integers.
+    touched = sorted(r[0] for r in load.select(_BUCKET).distinct().collect())
+    merged = load
+    kept = [current[b] for b in touched if b in current]
+    if kept:
+        old = spark.read.parquet(*kept).withColumn(_BUCKET, _bucket_of(key, buckets))
+        merged = old.unionByName(load)
+
+    folder = f"{table.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
+    winners = latest_per_key(merged, key, order_by)
+    # One task per touched bucket, so each bucket is written as one file.
+    winners.repartition(max(len(touched), 1), _BUCKET).write.mode("errorifexists").partitionBy(
+        _BUCKET
+    ).parquet(folder)
+
+    files = dict(current)
+    files.update({b: f"{folder}/{_BUCKET}={b}" for b in touched})
+    entry = spark.createDataFrame(
+        [(version, buckets, [(b, p) for b, p in sorted(files.items())])], _LOG_SCHEMA
+    )
     entry.coalesce(1).write.mode("errorifexists").json(f"{_log_path(table)}/{version:06d}")
     return version

@@ -82,3 +82,31 @@ def test_versions_are_numbered_and_readable(spark):
     assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 1
     assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 2
     assert read_current(spark, table).where(F.col("film_id") == 1).count() == 1
+
+
+def _log(spark, table):
+    return spark.read.option("recursiveFileLookup", "true").json(f"{table}/_commits")
+
+
+def test_small_load_rewrites_only_its_bucket(spark):
+    table = fresh_dir(spark, "latest")
+    first = spark.createDataFrame([_crawl(i, T(2025, 1, 1), i) for i in range(1, 41)], FILMS_SCHEMA)
+    upsert_latest(spark, table, first, "film_id", newest_crawl_first(), buckets=8)
+    second = spark.createDataFrame([_crawl(7, T(2025, 3, 1), 700)], FILMS_SCHEMA)
+    upsert_latest(spark, table, second, "film_id", newest_crawl_first())
+    log = {r["version"]: {f["bucket"]: f["path"] for f in r["files"]} for r in _log(spark, table).collect()}
+    changed = [b for b in log[1] if log[1][b] != log[2][b]]
+    assert len(changed) == 1 and set(log[1]) == set(log[2])
+    current = read_current(spark, table)
+    assert current.count() == 40
+    assert current.where(F.col("film_id") == 7).first()["rating_count"] == 700
+
+
+def test_an_abandoned_attempt_does_not_block_the_next(spark):
+    table = fresh_dir(spark, "latest")
+    load = spark.createDataFrame([_crawl(1, T(2025, 1, 1), 10)], FILMS_SCHEMA)
+    upsert_latest(spark, table, load, "film_id", newest_crawl_first())
+    # Files of a version 2 that died before its log entry was written.
+    load.write.parquet(f"{table}/v000002-abandoned")
+    assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 2
+    assert read_current(spark, table).count() == 1
