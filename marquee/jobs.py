@@ -210,6 +210,10 @@ def films_latest(spark: SparkSession, folder: str) -> DataFrame:
     return lat.merge_film_loads(spark, table, [load, load])
 
 
+def top_rated_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return lat.top_rated_latest(_films(spark, folder))
+
+
 # --- profiling and cleaning ----------------------------------------------------------------------
 
 
@@ -318,6 +322,10 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return _deliver(words.top_words(_comments(spark, folder).select("text"), "text", 10))
 
 
+def word_count_unique_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return com.unique_comment_word_count(_comments(spark, folder))
+
+
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
     return com.tokenize_comments(_comments(spark, folder))
 

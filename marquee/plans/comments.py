@@ -39,6 +39,15 @@ def comment_words_by_film(comments: DataFrame, n: int = WORDS_PER_FILM) -> DataF
     return top_words_per_group(comments, "film_id", "text", n=n, rank_name="word_rank")
 
 
+def unique_comment_word_count(comments: DataFrame) -> DataFrame:
+    """Occurrences of every word, counting each comment once however often it was delivered.
+
+    Copies of a comment share its id and text, so only those two columns are shuffled to
+    remove them before the words are counted.
+    """
+    return word_count(comments.select("comment_id", "text").distinct(), "text")
+
+
 def line_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row per distinct line with ``occurrences``, its count over all lines."""
     return lines.groupBy(F.col(column).alias("line")).agg(
@@ -59,6 +68,11 @@ WORD_COUNT_SQL = f"""SELECT word, COUNT(*) AS word_count
 FROM (SELECT unnest(regexp_extract_all(text, '{_WORD}')) AS word FROM film_comments)
 GROUP BY word"""
 
+UNIQUE_COMMENT_WORD_COUNT_SQL = f"""SELECT word, COUNT(*) AS word_count
+FROM (SELECT unnest(regexp_extract_all(text, '{_WORD}')) AS word
+      FROM (SELECT DISTINCT comment_id, text FROM film_comments))
+GROUP BY word"""
+
 TOP_WORDS_SQL = f"""{WORD_COUNT_SQL}
 ORDER BY word_count DESC, word ASC LIMIT 10"""
 

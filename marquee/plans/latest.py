@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.upsert import latest_per_key, read_current, upsert_latest
+from marquee.plans.catalog import clean_catalog, top_rated
 
 def newest_crawl_first() -> list[Column]:
     """Which of two rows of one film wins: newest crawl, then more votes, more collects and the
@@ -42,6 +43,15 @@ def merge_film_loads(spark: SparkSession, table: str, loads: Iterable[DataFrame]
     return read_current(spark, table)
 
 
+def top_rated_latest(raw: DataFrame) -> DataFrame:
+    """The leaderboard over each film's latest crawl, so a re-crawled film holds one place.
+
+    The catalog is reduced to one row per film first; cleaning (and its mean year) and the
+    leaderboard then run on those rows.
+    """
+    return top_rated(clean_catalog(latest_films(raw)))
+
+
 # Reference SQL (DuckDB) over a table named ``films``.
 FILMS_LATEST_SQL = """SELECT * EXCLUDE (rn) FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY film_id ORDER BY crawled_at DESC,
@@ -50,3 +60,13 @@ FILMS_LATEST_SQL = """SELECT * EXCLUDE (rn) FROM (
         country ASC NULLS LAST) AS rn
     FROM films)
 WHERE rn = 1"""
+
+TOP_RATED_LATEST_SQL = f"""WITH latest AS ({FILMS_LATEST_SQL}),
+clean AS (
+    SELECT * REPLACE (COALESCE(year, (SELECT AVG(year) FROM latest)) AS year)
+    FROM latest WHERE rating_score IS NOT NULL)
+SELECT title, rating_score, rating_count, CAST(TRUNC(year) AS INTEGER) AS year, genres
+FROM clean WHERE rating_count > 100000
+ORDER BY rating_score DESC, rating_count DESC, title ASC NULLS FIRST, year ASC NULLS FIRST,
+         genres ASC NULLS FIRST
+LIMIT 10"""
