@@ -21,7 +21,7 @@ from marquee.plans import report as rep
 from marquee.sources.csv import read_csv, write_csv
 from marquee.sources.lines import read_lines, write_lines
 from marquee.sources.tables import FILMS_SCHEMA, read_table, table_path
-from marquee.sources.workspace import fresh_dir, work_root
+from marquee.sources.workspace import fresh_dir
 from marquee.streaming import comments as streams
 
 # Allowed relative error of the distinct-word estimate, and the standard error asked of the
@@ -62,9 +62,11 @@ def _deliver(df: DataFrame) -> DataFrame:
 
 
 def _materialised_clean(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """The clean rows written once to the work folder, so every section reads the same rows."""
-    work_root(spark)
-    return cat.clean_catalog(raw).checkpoint(eager=True)
+    """The clean rows written once as parquet to the work folder, so every section reads the
+    same rows, and each reads only the columns it needs with its filters pushed to the scan."""
+    path = fresh_dir(spark, "clean-films")
+    cat.clean_catalog(raw).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
