@@ -27,12 +27,11 @@ def split_words(c: str | Column) -> Column:
     """Array of the words of a text: maximal runs of non-blank characters, in order.
 
     Case, punctuation and exact code points are kept; Chinese is not segmented.  A NULL, empty
-    or all-blank text gives an empty array.
+    or all-blank text gives an empty array.  One regular-expression pass splits the text; the
+    empty pieces that leading or trailing blanks leave are filtered out in the JVM.
     """
-    stripped = strip_blanks(c)
-    return F.when(stripped != "", F.split(stripped, f"{WHITESPACE}+")).otherwise(
-        F.array().cast("array<string>")
-    )
+    pieces = F.filter(F.split(_col(c), f"{WHITESPACE}+"), lambda w: w != "")
+    return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
 def first_item(c: str | Column, sep: str = "/") -> Column:
