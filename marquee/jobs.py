@@ -72,20 +72,24 @@ def _materialised_clean(spark: SparkSession, raw: DataFrame) -> DataFrame:
 def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
     """The whole catalog job; one row per delivered section with its row count.
 
-    With ``echo`` the schema and the preview rows are printed, as the job's console output.
+    Every section is delivered to the driver once (each is small by construction); with
+    ``echo`` the schema and the preview rows are printed, as the job's console output.
     """
     raw = _films(spark, folder)
     sections = rep.catalog_report(raw, _materialised_clean(spark, raw))
+    delivered = rep.deliver(sections)
     if echo:
         raw.printSchema()
-        sections["preview"].show(truncate=False)
-    return rep.section_sizes(sections)
+        preview = sections["preview"]
+        spark.createDataFrame(delivered["preview"], preview.schema).show(truncate=False)
+    return rep.delivered_sizes(spark, delivered)
 
 
 def desktop_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     """The desktop variant of the catalog job: no preview, short column names."""
     raw = _films(spark, folder)
-    return rep.section_sizes(rep.desktop_catalog_report(raw, _materialised_clean(spark, raw)))
+    sections = rep.desktop_catalog_report(raw, _materialised_clean(spark, raw))
+    return rep.delivered_sizes(spark, rep.deliver(sections))
 
 
 def decade_summary_compare(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,9 @@ time for the whole report.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import cleaning_audit
@@ -84,6 +85,24 @@ def section_sizes(sections: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def deliver(sections: Mapping[str, DataFrame], workers: int = 4) -> dict[str, list[Row]]:
+    """Fetch the rows of every section, running independent sections as concurrent Spark jobs.
+
+    Every section of the report is small by construction: one row per column, a fixed number
+    of statistics, a top-ten list, one row per decade or a few per decade.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(df.collect) for name, df in sections.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def delivered_sizes(spark: SparkSession, delivered: Mapping[str, list[Row]]) -> DataFrame:
+    """One row per delivered section: ``section`` and ``row_count``."""
+    return spark.createDataFrame(
+        [(name, len(rows)) for name, rows in delivered.items()], "section string, row_count bigint"
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the profiles.
 
