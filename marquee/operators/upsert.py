@@ -102,10 +102,11 @@ def upsert_latest(
 
     folder = f"{table.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
     winners = latest_per_key(merged, key, order_by)
-    # One task per touched bucket, so each bucket is written as one file.
-    winners.repartition(max(len(touched), 1), _BUCKET).write.mode("errorifexists").partitionBy(
-        _BUCKET
-    ).parquet(folder)
+    # Rebalanced on the bucket: adaptive execution gives a small bucket one task (one file)
+    # and splits a large one over several tasks of the advisory partition size.
+    winners.hint("rebalance", _BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(
+        folder
+    )
 
     files = dict(current)
     files.update({b: f"{folder}/{_BUCKET}={b}" for b in touched})
