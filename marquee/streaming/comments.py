@@ -12,11 +12,13 @@ attempt instead of adding to it.
   state is spread over the shuffle partitions by id; on a cluster it should use the RocksDB
   state store provider, which keeps it on local disk instead of the JVM heap.
 * :func:`run_word_count` keeps running word counts and writes the counts changed by each batch.
-* :func:`run_top_words` keeps the same counts and writes the current top words after each batch.
+* :func:`run_top_words` keeps the same counts and writes the current top words after each batch,
+  looking only at the words each batch changed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,19 +129,39 @@ def run_top_words(
     """Process every comment file now in ``source``; return the current ``k`` top words.
 
     After each batch the ``k`` most frequent words so far (ties by word) are written into a
-    folder named for the batch; the newest folder holds the current answer.  The top ``k`` is
-    taken from the full state with a take-ordered plan, so only ``k`` rows per task move.
+    folder named for the batch; the newest folder holds the current answer.  Running counts only
+    grow, so a word the batch left unchanged cannot overtake the previous top ``k``: the new top
+    ``k`` is taken from the previous top ``k`` and the words whose counts the batch changed,
+    never from the whole vocabulary held in the state.
     """
 
-    def write_top(counts: DataFrame, batch_id: int) -> None:
-        top = counts.orderBy(F.col("word_count").desc(), F.col("word").asc()).limit(k)
+    def write_top(changed: DataFrame, batch_id: int) -> None:
+        candidates = changed.select("word", "word_count")
+        previous = _previous_top(spark, output, batch_id)
+        if previous is not None:
+            candidates = candidates.unionByName(previous)
+        best = candidates.groupBy("word").agg(F.max("word_count").alias("word_count"))
+        top = best.orderBy(F.col("word_count").desc(), F.col("word").asc()).limit(k)
         top.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
 
     counts = running_word_counts(read_comment_stream(spark, source, files_per_batch))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_top), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(write_top), checkpoint)
     return read_top_words(spark, output)
 
 
+def _previous_top(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
+    """The top words written by the newest batch before ``batch_id``, or None before the first."""
+    try:
+        written = spark.read.schema("word string, word_count bigint, batch int").parquet(output)
+    except AnalysisException:
+        return None
+    earlier = written.where(F.col("batch") < F.lit(batch_id))
+    last = earlier.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    return earlier.where(F.col("batch") == F.lit(last)).select("word", "word_count")
+
+
 def read_top_words(spark: SparkSession, output: str) -> DataFrame:
     """The top words written by the newest batch of :func:`run_top_words`."""
     written = spark.read.schema("word string, word_count bigint, batch int").parquet(output)

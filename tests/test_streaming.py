@@ -88,3 +88,23 @@ def test_stream_top_words_equal_batch(spark):
     want = top_words(rows, k=3)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
     assert got.where(F.col("word") == "好看").first()["word_count"] == 5
+
+
+def test_stream_top_words_follow_a_late_riser_across_restarts(spark):
+    # Made-up texts: "b" leads early, "z" overtakes it only in the last files.
+    batches = [
+        [(1, 1, T(2024, 1, 1), "b b a")],
+        [(2, 1, T(2024, 1, 2), "b c")],
+        [(3, 1, T(2024, 1, 3), "z z")],
+        [(4, 1, T(2024, 1, 4), "a z")],
+        [(5, 1, T(2024, 1, 5), "z y")],
+    ]
+    landing = fresh_dir(spark, "landing")
+    work = fresh_dir(spark, "top")
+    _land(spark, landing, batches[:2])
+    run_top_words(spark, f"{landing}/*", f"{work}/out", f"{work}/cp", 2, 1)
+    _land(spark, landing, batches[2:], start=2)
+    got = run_top_words(spark, f"{landing}/*", f"{work}/out", f"{work}/cp", 2, 1)
+    rows = spark.createDataFrame([r for b in batches for r in b], FILM_COMMENTS_SCHEMA)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in top_words(rows, k=2).collect()]
+    assert [tuple(r) for r in got.collect()] == [("z", 4), ("b", 3)]
