@@ -10,7 +10,6 @@ the shared work folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, profiling, words
 from marquee.plans import catalog as cat
@@ -387,5 +386,3 @@ def streaming_top_words(spark: SparkSession, folder: str) -> DataFrame:
         )
     return out
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "annotations"}]

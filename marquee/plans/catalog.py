@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.buckets import decade_floor, decade_label, decade_trunc
-from marquee.functions.numeric import nan_to_null, rounded_mean, trunc_int
+from marquee.functions.numeric import nan_to_null, trunc_int
 from marquee.functions.text import first_item, non_empty
 from marquee.operators.cleaning import drop_missing, impute_mean
 from marquee.operators.grouping import group_stats
