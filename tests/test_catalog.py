@@ -163,3 +163,23 @@ def test_schema_report(spark, small):
     assert got[0] == (1, "film_id", "bigint", True)
     assert got[2] == (3, "year", "double", True)
     assert len(got) == 9
+
+
+def test_report_sections_and_desktop_names(spark, small):
+    from marquee.plans import report
+
+    sections = report.catalog_report(small)
+    assert list(sections) == [
+        "schema", "row_count", "preview", "null_profile", "cleaning_audit",
+        "describe_numeric", "yearly_stats", "top_rated", "decade_trend", "top_genres_by_decade",
+    ]
+    desktop = report.desktop_catalog_report(small)
+    assert "preview" not in desktop
+    assert desktop["yearly_stats"].columns == ["year", "cnt", "avg_score"]
+    assert desktop["decade_trend"].columns == ["decade", "cnt", "avg_score", "avg_votes"]
+    assert desktop["top_genres_by_decade"].columns == ["decade", "main_genre", "genre_avg_score", "rnk"]
+    assert desktop["top_rated"].columns == sections["top_rated"].columns
+    same = sections["decade_trend"].collect()
+    assert [tuple(r) for r in desktop["decade_trend"].collect()] == [tuple(r) for r in same]
+    sizes = {r["section"]: r["row_count"] for r in report.delivered_sizes(spark, report.deliver(sections)).collect()}
+    assert sizes["schema"] == 9 and sizes["describe_numeric"] == 4 and sizes["preview"] == 5
