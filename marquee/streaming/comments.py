@@ -91,31 +91,72 @@ def _batch_dir(output: str, batch_id: int) -> str:
     return f"{output.rstrip('/')}/batch={batch_id:09d}"
 
 
+# Batches between two snapshots of the running word counts.
+SNAPSHOT_EVERY = 50
+
+
 def run_word_count(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Process every comment file now in ``source``; return the current word counts.
 
-    Each batch writes the words whose count it changed into a folder named for the batch.
-    Running counts only grow, so a word's current count is its largest written count.
+    Each batch writes the words whose count it changed into ``<output>/changes``, in a folder
+    named for the batch.  Running counts only grow, so a word's current count is its largest
+    written count.  Every ``snapshot_every`` batches the counts so far are also written whole to
+    ``<output>/snapshots``, so a reader merges the newest snapshot with at most that many later
+    change folders instead of the whole history.  A replayed batch rewrites its own folders with
+    the same rows.
     """
 
     def write_changes(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
+        changes.write.mode("overwrite").parquet(_batch_dir(f"{output}/changes", batch_id))
+        if batch_id % snapshot_every == snapshot_every - 1:
+            snapshot = _word_counts_up_to(spark, output, batch_id)
+            snapshot.write.mode("overwrite").parquet(_batch_dir(f"{output}/snapshots", batch_id))
 
     counts = running_word_counts(read_comment_stream(spark, source, files_per_batch))
     _run(counts.writeStream.outputMode("update").foreachBatch(write_changes), checkpoint)
     return read_word_counts(spark, output)
 
 
+def _folders(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("word string, word_count bigint, batch int").parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _word_counts_up_to(spark: SparkSession, output: str, last_batch: int) -> DataFrame:
+    """The counts after batch ``last_batch``: newest snapshot at or before it plus later changes."""
+    parts = []
+    snapshots = _folders(spark, f"{output}/snapshots")
+    since = -1
+    if snapshots is not None:
+        newest = snapshots.where(F.col("batch") <= last_batch).agg(F.max("batch")).first()[0]
+        if newest is not None:
+            since = newest
+            parts.append(snapshots.where(F.col("batch") == F.lit(newest)))
+    changes = _folders(spark, f"{output}/changes")
+    if changes is not None:
+        parts.append(changes.where((F.col("batch") > since) & (F.col("batch") <= last_batch)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("word").agg(F.max("word_count").alias("word_count"))
+
+
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The current count of every word from the change folders of :func:`run_word_count`."""
-    changes = spark.read.schema("word string, word_count bigint").parquet(output)
-    return changes.groupBy("word").agg(F.max("word_count").alias("word_count"))
+    """The current count of every word written by :func:`run_word_count`."""
+    changes = _folders(spark, f"{output}/changes")
+    last = changes.agg(F.max("batch")).first()[0] if changes is not None else None
+    if last is None:
+        return spark.createDataFrame([], "word string, word_count bigint")
+    return _word_counts_up_to(spark, output, last)
 
 
 def run_top_words(

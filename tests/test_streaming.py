@@ -108,3 +108,14 @@ def test_stream_top_words_follow_a_late_riser_across_restarts(spark):
     rows = spark.createDataFrame([r for b in batches for r in b], FILM_COMMENTS_SCHEMA)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in top_words(rows, k=2).collect()]
     assert [tuple(r) for r in got.collect()] == [("z", 4), ("b", 3)]
+
+
+def test_stream_word_counts_with_snapshots_equal_batch(spark):
+    batches = [[(i, 1, T(2024, 1, i + 1), f"w{i % 3} common")] for i in range(7)]
+    landing = _landing(spark, batches)
+    work = fresh_dir(spark, "words")
+    got = run_word_count(spark, f"{landing}/*", f"{work}/out", f"{work}/cp", 1, snapshot_every=3)
+    rows = spark.createDataFrame([r for b in batches for r in b], FILM_COMMENTS_SCHEMA)
+    assert sorted(got.collect()) == sorted(word_count(rows).collect())
+    snapshots = spark.read.parquet(f"{work}/out/snapshots").select("batch").distinct().collect()
+    assert sorted(r[0] for r in snapshots) == [2, 5]
