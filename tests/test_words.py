@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from marquee.operators import (
@@ -101,3 +104,20 @@ def test_word_counts_survive_repartitioning(spark, data_root):
     one = word_count(comments.coalesce(1)).orderBy("word")
     many = word_count(comments.repartition(13, F.col("comment_id"))).orderBy("word")
     assert one.collect() == many.collect()
+
+
+# Characters near the edge of "white space": all 29 blanks Python's split() knows, plus
+# look-alikes it does not split on (zero-width space, Mongolian vowel separator, word joiner).
+_BLANKS = "".join(
+    map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+_NEAR = "\u200b\u180e\u2060\ufeff"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=_BLANKS + _NEAR + "ab好é😀", max_size=30)), max_size=40))
+def test_random_texts_split_like_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r["word"]: r["word_count"] for r in word_count(df).collect()}
+    assert got == dict(_python_counts(texts))
