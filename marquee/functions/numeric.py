@@ -19,8 +19,9 @@ _VALUE_DECIMAL = "decimal(24,6)"
 _SUM_FOR_DIVISION = "decimal(20,6)"
 _COUNT_FOR_DIVISION = "decimal(12,0)"
 
-# ASCII blanks ignored around numbers held as text.
-_ASCII_BLANKS = r"[ \t\n\r\f\x0B]"
+# ASCII blanks ignored around numbers held as text: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+_ASCII_BLANKS = " \t\n\r\f\x0b"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -74,7 +75,7 @@ def trunc_int(c: str | Column) -> Column:
 
 def strip_ascii_blanks(c: str | Column) -> Column:
     """The text without leading and trailing ASCII blanks."""
-    return F.regexp_replace(_col(c), f"^{_ASCII_BLANKS}+|{_ASCII_BLANKS}+$", "")
+    return F.btrim(_col(c), F.lit(_ASCII_BLANKS))
 
 
 def text_to_number(c: str | Column) -> Column:
