@@ -4,11 +4,11 @@ A table is a folder of immutable versions plus a commit log with one small JSON
 version.  Rows are spread over a fixed number of hash buckets of the key.  An upsert rewrites
 only the buckets its load touches: it reads those buckets of the current version, adds the load,
 keeps the winning row per key and writes the merged buckets into a new version folder; the other
-buckets are carried over by reference.  The log entry, written last, lists the folder that holds
-each bucket (at most ``buckets`` entries), so a job that dies half way leaves the current
-version untouched, and its orphaned folder, named for that attempt, is never read and never
-blocks a retry.  Two writers racing for the same version number cannot both commit: the second
-log entry finds the first and fails.
+buckets are carried over by reference.  The log entry, written last as one small file created
+only if absent, lists the folder that holds each bucket (at most ``buckets`` entries), so a job
+that dies half way leaves the current version untouched, and its orphaned folder, named for
+that attempt, is never read and never blocks a retry.  Two writers racing for the same version
+number cannot both commit: the second create finds the first entry and fails.
 
 The winner is chosen by a total order on the rows, so loading the same rows again yields a
 version equal to the current one, and the order in which loads arrive does not change the final
@@ -17,6 +17,7 @@ table.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -110,8 +111,25 @@ def upsert_latest(
 
     files = dict(current)
     files.update({b: f"{folder}/{_BUCKET}={b}" for b in touched})
-    entry = spark.createDataFrame(
-        [(version, buckets, [(b, p) for b, p in sorted(files.items())])], _LOG_SCHEMA
-    )
-    entry.coalesce(1).write.mode("errorifexists").json(f"{_log_path(table)}/{version:06d}")
+    entry = {
+        "version": version,
+        "buckets": buckets,
+        "files": [{"bucket": b, "path": p} for b, p in sorted(files.items())],
+    }
+    _create_new_file(spark, f"{_log_path(table)}/{version:06d}.json", json.dumps(entry))
     return version
+
+
+def _create_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to a file that must not exist yet, in one create-if-absent call.
+
+    On a shared file system the create fails if another writer committed this version first.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marquee.operators import read_current, upsert_latest
@@ -110,3 +112,12 @@ def test_an_abandoned_attempt_does_not_block_the_next(spark):
     load.write.parquet(f"{table}/v000002-abandoned")
     assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 2
     assert read_current(spark, table).count() == 1
+
+
+def test_a_version_can_be_committed_only_once(spark):
+    from marquee.operators.upsert import _create_new_file
+
+    path = f"{fresh_dir(spark, 'log')}/000001.json"
+    _create_new_file(spark, path, '{"version": 1}')
+    with pytest.raises(Exception):
+        _create_new_file(spark, path, '{"version": 1}')
