@@ -1,14 +1,11 @@
 """Where jobs write intermediate tables, stream checkpoints and round-trip files.
 
 Everything goes under the shared folder the cluster names in ``spark.checkpoint.dir``, so that
-files outlive a lost executor and are visible to every node.  Only when that setting is absent
-and Spark runs in local mode does the library pick a local folder of its own and record it in
-the session, which is the situation of a test on one machine.
+files outlive a lost executor and are visible to every node.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,21 +14,19 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder of this session, taken from ``spark.checkpoint.dir``."""
+    """The shared work folder of this session.
+
+    It is ``spark.checkpoint.dir``, or else the folder given to ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get(_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"Set {_SETTING} to a folder shared by all nodes; jobs write tables and stream "
-                "checkpoints there."
-            )
-        root = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set(_SETTING, root)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if root and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+    root = root or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            f"Set {_SETTING} to a folder that all nodes share when you build the session; this job "
+            "writes tables or stream checkpoints there."
+        )
     return root.rstrip("/")
 
 
