@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import find_leaks
+from marquee.llm.html import extract_text
+from marquee.llm.language import identify_languages, learn_languages
 from marquee.llm.nearest import quantized, top_inner_products
 from marquee.llm.packing import pack
 from marquee.llm.shards import write_shards
@@ -98,3 +100,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which of ``documents`` hold a passage of which ``benchmark`` item, and how similar it is."""
     leaks = find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return leaks.select("doc_id", "item_id", "similarity")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each of ``documents``, learned from the labels of three quarters of them.
+
+    The quarter whose ids have a CRC-32 of 2 modulo 4 is held out, to measure how well it works.
+    """
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(documents.filter(~held_out))
+    texts = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return identify_languages(texts, model).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each of ``pages``, without menus, adverts, comments and markup."""
+    texts = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
