@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import slices
+from marquee.llm.words import RollingHash, mix, slices
 
 UNKNOWN = "und"
 _BLOCK = 64
 _REMEMBERED = 300_000
+_FEATURE_BITS = 18
+# Products of probabilities are scaled back to one after so many words.
+_RESCALE = 8
 
 
 def letters(word: str) -> str:
@@ -31,12 +35,27 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(c for c in word.lower() if c.isalpha())
 
 
-def features(word: str) -> list[str]:
-    """Affixes of up to four letters, n-grams of two and three, and the word itself."""
-    marked = f"^{word[:40]}$"
-    grams = [marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
-    affixes = [a for n in (1, 2, 3, 4) if n <= len(word) for a in (f"<{word[:n]}", f">{word[-n:]}")]
-    return [*grams, *affixes, f"={word}"]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of all words, end to end, and where each word's begin.
+
+    A word's features are the runs of two and three characters, the affixes of three and four letters and
+    the word itself, each with a mark where the word starts or ends.  A run's hash is its number.
+    """
+    marked = "".join(f"^{w}$" for w in words)
+    values = mix(np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64))
+    rolling = RollingHash(values)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(sizes)
+    word = np.repeat(np.arange(len(words)), sizes)
+    place = np.arange(len(values))
+    runs = [(place[place + n <= ends[word]], n) for n in (2, 3)]
+    runs += [(where(sizes > n), n) for n in (4, 5) for where in (lambda k: (ends - sizes)[k], lambda k, n=n: (ends - n)[k])]
+    starts = np.concatenate([r for r, _ in runs] + [ends - sizes])
+    stops = np.concatenate([r + n for r, n in runs] + [ends])
+    order = np.argsort(word[starts], kind="stable")
+    numbers = (rolling.runs(starts, stops) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
+    counts = np.bincount(word[starts], minlength=len(words))
+    return numbers[order], np.cumsum(counts) - counts
 
 
 @dataclass
@@ -44,19 +63,16 @@ class Model:
     """Feature weights, one row per feature, and transition scores from one label to the next."""
 
     labels: list[str]
-    index: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
 
-    def emissions(self, words: list[str]) -> np.ndarray:
-        """The score of every label for each word."""
-        known = [[i for f in features(w) if (i := self.index.get(f)) is not None] or [0] for w in words]
-        return _summed(self.weights, known) if words else np.zeros((0, len(self.labels)))
-
-
-def _summed(weights: np.ndarray, known: list[list[int]]) -> np.ndarray:
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    return np.add.reduceat(weights[np.concatenate(known)], np.cumsum(sizes) - sizes)
+    def likelihoods(self, words: list[str]) -> np.ndarray:
+        """How much each word speaks for every label; the most likely one has 1."""
+        if not words:
+            return np.zeros((0, len(self.labels)))
+        numbers, begins = features(words)
+        scores = np.add.reduceat(self.weights[numbers], begins).astype(np.float64)
+        return np.exp(scores - scores.max(axis=1, keepdims=True))
 
 
 def fit(samples: pd.DataFrame, rounds: int = 40, rate: float = 0.15) -> Model:
@@ -71,18 +87,11 @@ def fit(samples: pd.DataFrame, rounds: int = 40, rate: float = 0.15) -> Model:
         words += kept
         truth += [labels.index(row.label)] * len(kept)
     if not words:
-        return Model([], {}, np.zeros((1, 0)), np.zeros((0, 0)))
-    distinct, place, counts = np.unique(np.array(words, dtype=object), return_inverse=True, return_counts=True)
-    found = [features(w) for w in distinct]
-    seen: dict[str, int] = {}
-    for names, count in zip(found, counts):
-        for name in names:
-            seen[name] = seen.get(name, 0) + int(count)
-    # Row 0 stays zero, for words without any known feature.
-    index = {name: i for i, name in enumerate((n for n, c in seen.items() if c > 1), 1)}
-    known = [[index[n] for n in names if n in index] or [0] for names in found]
-    flat = np.concatenate(known)
-    owner = np.repeat(np.arange(len(known)), [len(k) for k in known])
+        return Model([], np.zeros((0, 0)), np.zeros((0, 0)))
+    distinct, place = np.unique(np.array(words, dtype=object), return_inverse=True)
+    numbers, begins = features(distinct.tolist())
+    used, flat = np.unique(numbers, return_inverse=True)
+    owner = np.repeat(np.arange(len(distinct)), np.diff(np.append(begins, len(numbers))))
     steps = min(_BLOCK, len(words))
     chains = len(words) // steps
     place = place[: chains * steps].reshape(chains, steps)
@@ -90,10 +99,10 @@ def fit(samples: pd.DataFrame, rounds: int = 40, rate: float = 0.15) -> Model:
     n = len(labels)
     target = np.eye(n)[truth]
     pairs = np.einsum("cti,ctj->ij", target[:, :-1], target[:, 1:])
-    parts = [np.zeros((len(index) + 1, n)), np.zeros((n, n))]
+    parts = [np.zeros((len(used), n)), np.zeros((n, n))]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
     for step in range(1, rounds + 1):
-        scores = _summed(parts[0], known)[place]
+        scores = np.add.reduceat(parts[0][flat], begins)[place]
         likely = np.exp(scores - scores.max(axis=2, keepdims=True))
         moves = np.exp(parts[1])
         ahead, behind = np.empty_like(likely), np.ones_like(likely)
@@ -109,29 +118,30 @@ def fit(samples: pd.DataFrame, rounds: int = 40, rate: float = 0.15) -> Model:
         whole = np.einsum("cti,ij,ctj->ct", ahead[:, :-1], moves, after)
         both = moves * np.einsum("cti,ctj->ij", ahead[:, :-1] / whole[..., None], after)
         missed = (target - chance).reshape(-1, n)
-        by_word = np.stack([np.bincount(place.ravel(), missed[:, k], len(known)) for k in range(n)], axis=1)
+        by_word = np.stack([np.bincount(place.ravel(), missed[:, k], len(distinct)) for k in range(n)], axis=1)
         slopes = [
-            np.stack([np.bincount(flat, by_word[owner, k], len(index) + 1) for k in range(n)], axis=1) - 0.05 * parts[0],
+            np.stack([np.bincount(flat, by_word[owner, k], len(used)) for k in range(n)], axis=1) - 0.05 * parts[0],
             pairs - both - 0.05 * parts[1],
         ]
-        slopes[0][0] = 0
         for part, slope, (mean, square) in zip(parts, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             part += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return Model(labels, index, parts[0].astype(np.float32), parts[1])
+    weights = np.zeros((1 << _FEATURE_BITS, n), dtype=np.float32)
+    weights[used] = parts[0]
+    return Model(labels, weights, parts[1])
 
 
-def marginals(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The sum of the words' label probabilities for each of the chains laid end to end in ``scores``."""
+def marginals(likely: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The sum of the words' label probabilities for each chain; ``likely`` has the chains end to end."""
     n = transitions.shape[0]
-    moves = np.exp(transitions)
-    likely = np.exp(scores - scores.max(axis=1, keepdims=True))
+    moves = np.exp(transitions - transitions.max())
+    one = np.ones((n, 1))
     blocks = -(-sizes // _BLOCK)
-    chain = np.repeat(np.arange(len(sizes)), blocks)
-    number = np.arange(len(chain)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    start = (np.cumsum(sizes) - sizes)[chain] + number * _BLOCK
-    length = np.minimum(sizes[chain] - number * _BLOCK, _BLOCK)
+    owner = np.repeat(np.arange(len(sizes)), blocks)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    start = (np.cumsum(sizes) - sizes)[owner] + number * _BLOCK
+    length = np.minimum(sizes[owner] - number * _BLOCK, _BLOCK)
     # Long blocks first: those still running at any step are then the leading ones.
     order = np.argsort(-length, kind="stable")
     start, length = start[order], length[order]
@@ -139,8 +149,9 @@ def marginals(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) ->
     transfer = np.tile(np.eye(n), (len(order), 1, 1))
     for t in range(_BLOCK):
         k = running[t]
-        step = (transfer[:k].reshape(-1, n) @ moves).reshape(k, n, n) * likely[start[:k] + t][:, None]
-        transfer[:k] = step / step.sum(axis=(1, 2), keepdims=True)
+        transfer[:k] = (transfer[:k].reshape(-1, n) @ moves).reshape(k, n, n) * likely[start[:k] + t][:, None]
+        if t % _RESCALE == 0:
+            transfer[:k] /= transfer[:k].sum(axis=(1, 2), keepdims=True)
     # What each block receives from the blocks before and after it.
     at = np.empty(len(order), dtype=np.int64)
     at[order] = np.arange(len(order))
@@ -160,35 +171,37 @@ def marginals(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) ->
     for t in range(_BLOCK):
         k = running[t]
         state = ((ahead[t - 1, :k] if t else before[:k]) @ moves) * likely[start[:k] + t]
-        ahead[t, :k] = state / state.sum(axis=1, keepdims=True)
+        ahead[t, :k] = state / (state @ one) if t % _RESCALE == 0 else state
     total = np.zeros((len(order), n))
     for t in range(_BLOCK - 1, -1, -1):
         k = running[t]
         chance = ahead[t, :k] * after[:k]
-        total[:k] += chance / chance.sum(axis=1, keepdims=True)
+        total[:k] += chance / (chance @ one)
         state = (after[:k] * likely[start[:k] + t]) @ moves.T
-        after[:k] = state / state.sum(axis=1, keepdims=True)
+        after[:k] = state / (state @ one) if t % _RESCALE == 0 else state
     summed = np.zeros((len(sizes), n))
-    np.add.at(summed, chain[order], total)
+    np.add.at(summed, owner[order], total)
     return summed
 
 
 def learn_languages(
     labelled: DataFrame, text_col: str = "text", label_col: str = "lang", most_texts: int = 4000, most_words: int = 60
 ) -> Model:
-    """Fit a model on at most ``most_texts`` labelled texts, drawn by a hash of the text.
+    """Fit a model on at most ``most_texts`` labelled texts, drawn by a hash of the row.
 
     Of each, ``most_words`` consecutive words from a hashed place are used.  Rows without text or label
     are left out.  The sample is collected to the driver, so these two numbers bound its memory.
     """
-    words = F.split(F.trim(text_col), r"\s+")
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    chosen = rows.select(
-        F.xxhash64(text_col).alias("draw"), F.col(label_col).alias("label"), words.alias("words")
-    ).select(
-        "draw",
-        "label",
-        F.slice("words", F.pmod("draw", F.greatest(F.size("words") - most_words, F.lit(0)) + 1).cast("int") + 1, most_words).alias("words"),
+    # About twice as many rows as needed pass the first draw, so few are sorted.
+    share = 2 * most_texts / max(rows.count(), 1)
+    draw = F.xxhash64(*labelled.columns)
+    first = F.pmod("draw", F.greatest(F.size("words") - most_words, F.lit(0)) + 1).cast("int") + 1
+    chosen = (
+        rows.select(draw.alias("draw"), F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+        .filter(F.pmod("draw", F.lit(1 << 20)) <= share * (1 << 20))
+        .select("draw", "label", F.split(F.trim("text"), r"\s+").alias("words"))
+        .select("draw", "label", F.slice("words", first, most_words).alias("words"))
     )
     return fit(chosen.orderBy("draw", "label").limit(most_texts).toPandas())
 
@@ -211,14 +224,14 @@ def identify_languages(documents: DataFrame, model: Model, text_col: str = "text
             texts = [(t or "").split() for t in batch.column("text").to_pylist()]
             if len(places) > _REMEMBERED:
                 places, table = {}, table[:0]
-            new = list({w for words in texts for w in words} - places.keys())
-            spelled = [letters(w) for w in new]
-            worded = [i for i, w in enumerate(spelled) if w]
-            places.update(dict.fromkeys(new, -1))
-            places.update((new[i], len(table) + k) for k, i in enumerate(worded))
-            table = np.concatenate([table, model.emissions([spelled[i] for i in worded])])
-            sizes = np.array([len(words) for words in texts])
-            at = np.fromiter((places[w] for words in texts for w in words), np.int64, int(sizes.sum()))
+            new = list(set(chain.from_iterable(texts)) - places.keys())
+            spelled = list(map(letters, new))
+            rows = {w: len(table) + i for i, w in enumerate(dict.fromkeys(filter(None, spelled)))}
+            table = np.concatenate([table, model.likelihoods(list(rows))])
+            rows[""] = -1
+            places.update(zip(new, map(rows.__getitem__, spelled)))
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
             kept = at >= 0
             sizes = np.bincount(np.repeat(np.arange(len(texts)), sizes)[kept], minlength=len(texts))
             best, score = np.full(len(texts), len(model.labels)), np.zeros(len(texts))
