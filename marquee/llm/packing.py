@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import save
 
 _GROUP = 32768
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual split of byte-level BPE, with possessive quantifiers to spare the matcher backtracking.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def byte_level_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
-    """A fast encoder for a byte-level BPE vocabulary whose ids follow the order of its merges.
+@cache
+def byte_level_encoding(vocabulary: tuple[str, ...]) -> tiktoken.Encoding:
+    """A fast encoder for a byte-level BPE vocabulary, given in the order of ids, which is that of merges.
 
     Such vocabularies write each byte as a printable character: printable Latin-1 characters stand for
     themselves, the other bytes for the characters from U+0100 on, in order.
@@ -31,16 +34,19 @@ def byte_level_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+    ranks = {bytes(byte_of[c] for c in token): i for i, token in enumerate(vocabulary)}
     return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def read_vocabulary(tokenizer_file: str) -> dict[str, int]:
-    """The pieces of a ``tokenizers`` JSON file without its special tokens."""
+def read_vocabulary(tokenizer_file: str) -> tuple[str, ...]:
+    """The pieces of a ``tokenizers`` JSON file in the order of their ids, without its special tokens."""
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
     special = {t["content"] for t in content["added_tokens"]}
-    return {token: i for token, i in content["model"]["vocab"].items() if token not in special}
+    ids = {i: token for token, i in content["model"]["vocab"].items() if token not in special}
+    if sorted(ids) != list(range(len(ids))):
+        raise ValueError(f"{tokenizer_file}: ids of ordinary tokens must run from 0 without gaps")
+    return tuple(ids[i] for i in range(len(ids)))
 
 
 class OpenSequences:
@@ -136,7 +142,7 @@ def pack(
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int], length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: tuple[str, ...], length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoding = byte_level_encoding(vocabulary)
     for batch in batches:
