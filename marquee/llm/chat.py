@@ -51,52 +51,48 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     spark = messages.sparkSession
     keys = ["tree_id", "message_id"]
-    known = messages.select("tree_id", F.col("message_id").alias("above"))
-    steps = [
-        save(
-            spark,
-            messages.select(*keys, F.col("parent_id").alias("above"), F.coalesce("score", F.lit(0.0)).alias("score"))
-            .join(known.withColumn("found", F.lit(True)), ["tree_id", "above"], "left")
-            .select(*keys, F.when(F.col("found"), F.col("above")).alias("above"), "score", F.lit(1).alias("depth")),
-            "message-links",
-        )
-    ]
-    total = steps[0].count()
-    while steps[-1].filter("above is not null").limit(1).count() and 1 << (len(steps) - 1) <= total:
-        lower = steps[-1]
-        upper = lower.select(
+    known = messages.select("tree_id", F.col("message_id").alias("above"), F.lit(True).alias("found"))
+    reached = save(
+        spark,
+        messages.select(*keys, F.col("parent_id").alias("above"), F.coalesce("score", F.lit(0.0)).alias("score"))
+        .join(known, ["tree_id", "above"], "left")
+        .select(*keys, F.when(F.col("found"), F.col("above")).alias("above"), "score", F.lit(1).alias("depth")),
+        "message-links",
+    )
+    total = reached.count()
+    complete, steps = reached.filter("above is null"), []
+    # Only messages that have not reached their root yet take part in the next, doubled step.
+    while (climbing := reached.filter("above is not null")).limit(1).count() and 1 << len(steps) <= total:
+        steps.append(climbing)
+        upper = complete.unionByName(climbing).select(
             "tree_id",
             F.col("message_id").alias("above"),
             F.col("above").alias("next"),
             F.col("score").alias("more"),
             F.col("depth").alias("further"),
         )
-        steps.append(
-            save(
-                spark,
-                lower.join(upper, ["tree_id", "above"], "left").select(
-                    *keys,
-                    F.col("next").alias("above"),
-                    (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                    (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-                ),
-                "message-links",
-            )
+        reached = save(
+            spark,
+            climbing.join(upper, ["tree_id", "above"]).select(
+                *keys,
+                F.col("next").alias("above"),
+                (F.col("score") + F.col("more")).alias("score"),
+                (F.col("depth") + F.col("further")).alias("depth"),
+            ),
+            "message-links",
         )
-    parents = steps[0].select("tree_id", F.col("above").alias("message_id"))
+        complete = complete.unionByName(reached.filter("above is null"))
+    parents = messages.select("tree_id", F.col("parent_id").alias("message_id"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("depth"), "message_id")
     paths = (
-        steps[-1]
-        .filter("above is null")
-        .join(parents, keys, "left_anti")
+        complete.join(parents, keys, "left_anti")
         .withColumn("branch", F.row_number().over(order))
         .filter(F.col("branch") <= branches)
         .select(*keys, "branch", F.col("depth").alias("place"))
     )
-    for power in reversed(range(len(steps) - 1)):
+    for power, climbing in reversed(list(enumerate(steps))):
         higher = (
-            paths.join(steps[power].select(*keys, "above"), keys)
-            .filter("above is not null")
+            paths.join(climbing.select(*keys, "above"), keys)
             .select("tree_id", F.col("above").alias("message_id"), "branch", (F.col("place") - (1 << power)).alias("place"))
         )
         paths = save(spark, paths.unionByName(higher), "paths")
