@@ -9,7 +9,6 @@ all its occurrences, also in later batches of the task.
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.tables import beside_text, restored
 from marquee.llm.words import slices
 
 _REMEMBERED = 400_000
@@ -43,8 +43,10 @@ class PrefixScores:
     """Token counts of words, scored prefix by prefix."""
 
     def __init__(self, pieces: dict[str, float]):
-        self._pieces = pieces
-        self._longest = max(map(len, pieces))
+        self._unknown = pieces[""]
+        # Every end of a piece is listed, so the search for pieces that end here can stop early.
+        self._ends: dict[str, float | None] = {p[i:]: None for p in pieces for i in range(len(p))}
+        self._ends.update((p, score) for p, score in pieces.items() if p)
         self.counts: dict[str, int] = {}
 
     def learn(self, words: Iterable[str]) -> None:
@@ -53,18 +55,25 @@ class PrefixScores:
         if len(self.counts) + len(new) > _REMEMBERED:
             self.counts.clear()
             new = set(words)
-        pieces, longest, unknown = self._pieces, self._longest, self._pieces[""]
+        ends, unknown = self._ends, self._unknown
         scores, sizes, before = [0.0], [0], ""
         for word in sorted(new):
             marked = _SPACE + word
-            shared = len(os.path.commonprefix((before, marked)))
+            shared = 0
+            for a, b in zip(before, marked):
+                if a != b:
+                    break
+                shared += 1
             del scores[shared + 1 :], sizes[shared + 1 :]
             for end in range(shared + 1, len(marked) + 1):
                 width = len(marked[end - 1].encode("utf-8", "surrogatepass"))
                 best, count = scores[end - 1] + width * unknown, sizes[end - 1] + width
-                for start in range(max(0, end - longest), end):
-                    score = pieces.get(marked[start:end])
-                    if score is not None and scores[start] + score > best:
+                for start in range(end - 1, -1, -1):
+                    piece = marked[start:end]
+                    if piece not in ends:
+                        break
+                    score = ends[piece]
+                    if score is not None and scores[start] + score >= best:
                         best, count = scores[start] + score, sizes[start] + 1
                 scores.append(best)
                 sizes.append(count)
@@ -79,8 +88,9 @@ def count_tokens(documents: DataFrame, model_file: str, text_col: str = "text")
     segmentations the one that ends in the longest piece counts.  Null and blank texts have no tokens.
     """
     pieces = read_pieces(model_file)
-    columns = [c for c in documents.columns if c not in ("n_words", "n_tokens")]
-    schema = documents.select(F.struct(*columns).alias("row")).schema.add("n_words", "long").add("n_tokens", "long")
+    new = ("n_words", "n_tokens")
+    rows = documents.select(beside_text(documents, text_col, new), F.col(text_col).alias("text"))
+    schema = rows.select("*").schema.add("n_words", "long").add("n_tokens", "long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PrefixScores(pieces)
@@ -89,9 +99,8 @@ def count_tokens(documents: DataFrame, model_file: str, text_col: str = "text")
             known.learn([w for words in texts for w in words])
             tokens = [sum(map(known.counts.__getitem__, words)) for words in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([len(w) for w in texts], pa.int64()), pa.array(tokens, pa.int64())],
-                names=["row", "n_words", "n_tokens"],
+                [*batch.columns, pa.array([len(w) for w in texts], pa.int64()), pa.array(tokens, pa.int64())],
+                names=[*batch.schema.names, *new],
             )
 
-    rows = documents.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(count, schema).select("row.*", "n_words", "n_tokens")
+    return rows.mapInArrow(count, schema).select(*restored(documents, text_col, new), *new)
