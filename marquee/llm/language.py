@@ -20,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.tables import beside_text, restored
 from marquee.llm.words import RollingHash, mix, slices
 
 UNKNOWN = "und"
 _BLOCK = 64
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 _FEATURE_BITS = 18
+# Words whose features are in memory at once.
+_WORDS = 16384
 # Products of probabilities are scaled back to one after so many words.
 _RESCALE = 8
 
@@ -68,11 +71,12 @@ class Model:
 
     def likelihoods(self, words: list[str]) -> np.ndarray:
         """How much each word speaks for every label; the most likely one has 1."""
-        if not words:
-            return np.zeros((0, len(self.labels)))
-        numbers, begins = features(words)
-        scores = np.add.reduceat(self.weights[numbers], begins).astype(np.float64)
-        return np.exp(scores - scores.max(axis=1, keepdims=True))
+        likely = np.zeros((len(words), len(self.labels)))
+        for at in range(0, len(words) if self.labels else 0, _WORDS):
+            numbers, begins = features(words[at : at + _WORDS])
+            scores = np.add.reduceat(self.weights[numbers], begins).astype(np.float64)
+            likely[at : at + _WORDS] = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return likely
 
 
 def fit(samples: pd.DataFrame, rounds: int = 40, rate: float = 0.15) -> Model:
@@ -212,24 +216,24 @@ def identify_languages(documents: DataFrame, model: Model, text_col: str = "text
     Both replace columns of the same name.  Null texts and texts without a letter are ``und`` with score
     zero, as is every text if nothing was learned.  Of equal shares the first label counts.
     """
-    columns = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    rows = documents.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
-    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
+    new = ("lang_pred", "score")
+    rows = documents.select(beside_text(documents, text_col, new), F.col(text_col).alias("text"))
+    schema = rows.select("*").schema.add("lang_pred", "string").add("score", "double")
     names = np.array([*model.labels, UNKNOWN], dtype=object)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[str, int] = {}
         table = np.zeros((0, len(model.labels)))
-        for batch in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             texts = [(t or "").split() for t in batch.column("text").to_pylist()]
             if len(places) > _REMEMBERED:
                 places, table = {}, table[:0]
-            new = list(set(chain.from_iterable(texts)) - places.keys())
-            spelled = list(map(letters, new))
+            fresh = list(set(chain.from_iterable(texts)) - places.keys())
+            spelled = list(map(letters, fresh))
             rows = {w: len(table) + i for i, w in enumerate(dict.fromkeys(filter(None, spelled)))}
             table = np.concatenate([table, model.likelihoods(list(rows))])
             rows[""] = -1
-            places.update(zip(new, map(rows.__getitem__, spelled)))
+            places.update(zip(fresh, map(rows.__getitem__, spelled)))
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
             kept = at >= 0
@@ -240,8 +244,8 @@ def identify_languages(documents: DataFrame, model: Model, text_col: str = "text
                 shares = marginals(table[at[kept]], sizes[some], model.transitions) / sizes[some, None]
                 best[some], score[some] = shares.argmax(axis=1), np.clip(shares.max(axis=1), 0, 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(names[best], pa.string()), pa.array(score)],
-                names=["row", "lang_pred", "score"],
+                [batch.column("row"), batch.column("text"), pa.array(names[best], pa.string()), pa.array(score)],
+                names=["row", "text", "lang_pred", "score"],
             )
 
-    return rows.mapInArrow(identify, schema).select("row.*", "lang_pred", "score")
+    return rows.mapInArrow(identify, schema).select(*restored(documents, text_col, new), *new)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import row_key, save
+from marquee.llm.tables import beside_text, restored, row_key, save
 from marquee.llm.words import RollingHash, WordBatch, slices
 
 _PATHS = "anchor long, path long, doc long, text_hash int, start int, edges int"
@@ -46,9 +46,9 @@ def remove_repeated_passages(
     row count as places of their own, so both lose their words if long enough.  Windows never
     cross from one document into the next.
     """
-    spark = documents.sparkSession
+    spark, new = documents.sparkSession, ("n_words", "n_removed")
     keyed = documents.select(
-        F.struct("*").alias("row"),
+        beside_text(documents, text_col, new),
         F.col(text_col).alias("text"),
         *row_key(id_col, text_col),
     )
@@ -78,19 +78,13 @@ def remove_repeated_passages(
         .groupBy("doc", "text_hash")
         .agg(F.collect_set("start").alias("starts"))
     )
-    schema = documents.select(F.struct("*").alias("row"), F.lit("").alias("kept")).schema
-    schema = schema.add("words", "long").add("removed", "long")
+    schema = keyed.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
     cut = (
         marked.join(repeats, ["doc", "text_hash"], "left")
         .select("row", "text", "places", "starts")
         .mapInArrow(lambda batches: _cut(batches, window), schema)
     )
-    columns = [
-        F.col("kept").alias(c) if c == text_col else F.col("row").getField(c).alias(c)
-        for c in documents.columns
-        if c not in ("n_words", "n_removed")
-    ]
-    return cut.select(*columns, F.col("words").alias("n_words"), F.col("removed").alias("n_removed"))
+    return cut.select(*restored(documents, text_col, new), *new)
 
 
 def _smallest(values: np.ndarray, span: int) -> np.ndarray:
@@ -260,5 +254,5 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                 pa.array(counts, pa.int64()),
                 pa.array(removed, pa.int64()),
             ],
-            names=["row", "kept", "words", "removed"],
+            names=["row", "text", "n_words", "n_removed"],
         )

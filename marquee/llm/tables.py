@@ -23,3 +23,18 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """``doc`` and ``text_hash``, which name a document even where its id is null or repeats."""
     return [F.xxhash64(id_col, text_col).alias("doc"), F.hash(text_col).alias("text_hash")]
+
+
+def beside_text(documents: DataFrame, text_col: str, replaced: tuple[str, ...] = ()) -> Column:
+    """``row``: all columns but the text and those to be replaced, so that the text travels only once."""
+    others = [c for c in documents.columns if c != text_col and c not in replaced]
+    return F.struct(F.lit(True).alias("_row"), *others).alias("row")
+
+
+def restored(documents: DataFrame, text_col: str, replaced: tuple[str, ...] = ()) -> list[Column]:
+    """The columns of ``documents`` again, in order, from ``row`` and ``text``."""
+    return [
+        F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c)
+        for c in documents.columns
+        if c not in replaced or c == text_col
+    ]
