@@ -10,7 +10,7 @@ from marquee.functions.numeric import (
     text_to_number,
     trunc_int,
 )
-from marquee.functions.text import WHITESPACE, first_item, non_empty, split_words, strip_blanks
+from marquee.functions.text import WHITESPACE, first_item, non_empty, split_words
 
 __all__ = [
     "WHITESPACE",
@@ -24,7 +24,6 @@ __all__ = [
     "rounded_mean",
     "rounded_ratio",
     "split_words",
-    "strip_blanks",
     "text_to_count",
     "text_to_number",
     "trunc_int",

@@ -93,8 +93,9 @@ def text_to_number(c: str | Column) -> Column:
 def text_to_count(c: str | Column) -> Column:
     """Read text as a whole count, truncating a fraction toward zero (``'2313.0'`` gives 2313).
 
-    Parsed through a decimal so that large counts keep every digit; NaN and unreadable text are
-    NULL.
+    Only the digits before the decimal point are read, so large counts keep every digit and nothing
+    is rounded up; NaN and unreadable text are NULL.
     """
     t = strip_ascii_blanks(c)
-    return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("decimal(38,6)").try_cast("bigint"))
+    whole = F.substring_index(t, ".", 1)
+    return F.when(t.rlike(_PLAIN_DECIMAL), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint")))

@@ -18,11 +18,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_blanks(c: str | Column) -> Column:
-    """The text without leading and trailing white space (all 29 blank code points)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
-
-
 def split_words(c: str | Column) -> Column:
     """Array of the words of a text: maximal runs of non-blank characters, in order.
 

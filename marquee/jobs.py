@@ -60,14 +60,6 @@ def _deliver(df: DataFrame) -> DataFrame:
 # --- the catalog jobs --------------------------------------------------------------------------
 
 
-def _materialised_clean(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """The clean rows written once as parquet to the work folder, so every section reads the
-    same rows, and each reads only the columns it needs with its filters pushed to the scan."""
-    path = fresh_dir(spark, "clean-films")
-    cat.clean_catalog(raw).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
     """The whole catalog job; one row per delivered section with its row count.
 
@@ -75,7 +67,7 @@ def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataF
     ``echo`` the schema and the preview rows are printed, as the job's console output.
     """
     raw = _films(spark, folder)
-    sections = rep.catalog_report(raw, _materialised_clean(spark, raw))
+    sections = rep.catalog_report(raw, cat.clean_catalog(raw))
     delivered = rep.deliver(sections)
     if echo:
         raw.printSchema()
@@ -87,7 +79,7 @@ def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataF
 def desktop_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     """The desktop variant of the catalog job: no preview, short column names."""
     raw = _films(spark, folder)
-    sections = rep.desktop_catalog_report(raw, _materialised_clean(spark, raw))
+    sections = rep.desktop_catalog_report(raw, cat.clean_catalog(raw))
     return rep.delivered_sizes(spark, rep.deliver(sections))
 
 
@@ -119,6 +111,21 @@ def decade_trend_all(spark: SparkSession, folder: str) -> DataFrame:
     return cat.decade_trend_all(_clean(spark, folder))
 
 
+def genre_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Each main genre's share of its decade's films, to show how the mix of genres shifts."""
+    return cat.genre_share_by_decade(_clean(spark, folder))
+
+
+def country_decade_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Film count and mean rating per producing country and decade."""
+    return cat.country_decade_stats(_clean(spark, folder))
+
+
+def comment_volume_by_film(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments and commenting days of every film beside its votes: two measures of popularity."""
+    return com.comment_volume_by_film(_comments(spark, folder), _films(spark, folder))
+
+
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
     """The decade trend asked as SQL text over the cleaned catalog registered as a view."""
     _clean(spark, folder).createOrReplaceTempView(CLEAN_VIEW)
@@ -300,13 +307,13 @@ def text_decade_trend(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write the catalog as a CSV folder with a header, then read it back with its schema."""
     path = write_csv(_films(spark, folder), fresh_dir(spark, "films-csv"))
-    return read_csv(spark, path, schema=FILMS_SCHEMA)
+    return read_csv(spark, path, schema=FILMS_SCHEMA, multi_line=True)
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Write the all-text export as CSV, read it back with type inference, report the types."""
     path = write_csv(_export(spark, folder), fresh_dir(spark, "export-csv"))
-    return exp.inferred_schema_report(read_csv(spark, path, infer_schema=True))
+    return exp.inferred_schema_report(read_csv(spark, path, infer_schema=True, multi_line=True))
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +369,7 @@ def streaming_comment_dedup(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "comment-dedup")
     for _ in range(2):
         out = streams.run_comment_dedup(
-            spark, _comment_source(folder), f"{work}/table", f"{work}/checkpoint", 1
+            spark, _comment_source(folder), f"{work}/table", f"{work}/checkpoint"
         )
     return out
 
@@ -372,7 +379,7 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "word-count")
     for _ in range(2):
         out = streams.run_word_count(
-            spark, _comment_source(folder), f"{work}/counts", f"{work}/checkpoint", 1
+            spark, _comment_source(folder), f"{work}/counts", f"{work}/checkpoint"
         )
     return out
 
@@ -382,7 +389,7 @@ def streaming_top_words(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "top-words")
     for _ in range(2):
         out = streams.run_top_words(
-            spark, _comment_source(folder), f"{work}/top", f"{work}/checkpoint", 10, 1
+            spark, _comment_source(folder), f"{work}/top", f"{work}/checkpoint", 10
         )
     return out
 

@@ -39,11 +39,6 @@ def column_mean(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.avg(F.col(column).cast("double")).alias("mean"))
 
 
-def mean_scalar(df: DataFrame, column: str) -> Column:
-    """The mean of ``column`` over ``df`` as a scalar subquery, usable in another plan."""
-    return df.agg(F.avg(F.col(column).cast("double"))).scalar()
-
-
 def impute_mean(
     df: DataFrame,
     columns: Sequence[str],

@@ -4,11 +4,10 @@ A table is a folder of immutable versions plus a commit log with one small JSON
 version.  Rows are spread over a fixed number of hash buckets of the key.  An upsert rewrites
 only the buckets its load touches: it reads those buckets of the current version, adds the load,
 keeps the winning row per key and writes the merged buckets into a new version folder; the other
-buckets are carried over by reference.  The log entry, written last as one small file created
-only if absent, lists the folder that holds each bucket (at most ``buckets`` entries), so a job
+buckets are carried over by reference.  The log entry, published last in one step, lists the folder that holds each bucket (at most ``buckets`` entries), so a job
 that dies half way leaves the current version untouched, and its orphaned folder, named for
 that attempt, is never read and never blocks a retry.  Two writers racing for the same version
-number cannot both commit: the second create finds the first entry and fails.
+number cannot both commit: the second finds the first one's entry and fails.
 
 The winner is chosen by a total order on the rows, so loading the same rows again yields a
 version equal to the current one, and the order in which loads arrive does not change the final
@@ -24,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators.ranking import top_n_per_group
 
@@ -31,7 +31,7 @@ from marquee.operators.ranking import top_n_per_group
 # large table choose enough buckets to keep one bucket to about a gigabyte.
 DEFAULT_BUCKETS = 64
 
-_LOG_SCHEMA = "version int, buckets int, files array<struct<bucket: int, path: string>>"
+_LOG_SCHEMA = "version int, buckets int, columns string, files array<struct<bucket: int, path: string>>"
 _BUCKET = "__bucket"
 
 
@@ -70,6 +70,8 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     commit = _last_commit(spark, table)
     if commit is None:
         raise FileNotFoundError(f"no committed version under {table}")
+    if not commit["files"]:
+        return spark.createDataFrame([], StructType.fromJson(json.loads(commit["columns"])))
     return spark.read.parquet(*[f["path"] for f in commit["files"]])
 
 
@@ -92,44 +94,66 @@ def upsert_latest(
     current = {} if commit is None else {f["bucket"]: f["path"] for f in commit["files"]}
     version = 1 if commit is None else commit["version"] + 1
 
-    load = load.withColumn(_BUCKET, _bucket_of(key, buckets))
-    # The touched bucket numbers: at most ``buckets`` small integers.
-    touched = sorted(r[0] for r in load.select(_BUCKET).distinct().collect())
-    merged = load
-    kept = [current[b] for b in touched if b in current]
-    if kept:
-        old = spark.read.parquet(*kept).withColumn(_BUCKET, _bucket_of(key, buckets))
-        merged = old.unionByName(load)
-
     folder = f"{table.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
-    winners = latest_per_key(merged, key, order_by)
+    load = load.withColumn(_BUCKET, _bucket_of(key, buckets))
+    if current:
+        # Written once, so that the buckets found and the rows merged come from the same evaluation.
+        staged = f"{folder}-load"
+        load.write.parquet(staged)
+        load = spark.read.schema(load.schema).parquet(staged)
+        kept = [current[r[0]] for r in load.select(_BUCKET).distinct().collect() if r[0] in current]
+        if kept:
+            old = spark.read.parquet(*kept).withColumn(_BUCKET, _bucket_of(key, buckets))
+            load = old.unionByName(load)
+
+    winners = latest_per_key(load, key, order_by)
     # Rebalanced on the bucket: adaptive execution gives a small bucket one task (one file)
     # and splits a large one over several tasks of the advisory partition size.
     winners.hint("rebalance", _BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(
         folder
     )
 
-    files = dict(current)
-    files.update({b: f"{folder}/{_BUCKET}={b}" for b in touched})
+    files = current | {b: f"{folder}/{_BUCKET}={b}" for b in _written_buckets(spark, folder)}
     entry = {
         "version": version,
         "buckets": buckets,
+        "columns": winners.drop(_BUCKET).schema.json(),
         "files": [{"bucket": b, "path": p} for b, p in sorted(files.items())],
     }
-    _create_new_file(spark, f"{_log_path(table)}/{version:06d}.json", json.dumps(entry))
+    _publish(spark, f"{_log_path(table)}/{version:06d}.json", json.dumps(entry))
     return version
 
 
-def _create_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a file that must not exist yet, in one create-if-absent call.
-
-    On a shared file system the create fails if another writer committed this version first.
-    """
+def _file_context(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(target, False)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jvm, target, target.getFileSystem(conf)
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
+    _, target, fs = _file_context(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(target)]
+    return [int(n.partition("=")[2]) for n in names if n.startswith(f"{_BUCKET}=")]
+
+
+def _publish(spark: SparkSession, path: str, text: str) -> None:
+    """Make a complete file appear under a name that must be free.
+
+    It is written under a hidden name that readers skip, then renamed without overwriting.  A writer that
+    dies before the rename leaves nothing behind that counts; of two writers, the later one fails.
+    """
+    jvm, target, fs = _file_context(spark, path)
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    context.rename(fs.makeQualified(hidden), fs.makeQualified(target), options)

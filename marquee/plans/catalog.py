@@ -21,7 +21,7 @@ tests run them as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.buckets import decade_floor, decade_label, decade_trunc
@@ -248,6 +248,28 @@ def decade_rating_counts(raw: DataFrame) -> DataFrame:
     return stats.orderBy("decade")
 
 
+def genre_share_by_decade(clean: DataFrame) -> DataFrame:
+    """Films per decade and main genre, and their share of all the decade's films.
+
+    Films without a main genre count towards the decade, so its shares may add up to less than one.
+    """
+    counts = (
+        clean.select(decade_trunc("year").alias("decade"), first_item("genres").alias("main_genre"))
+        .where(F.col("decade").isNotNull())
+        .groupBy("decade", "main_genre")
+        .agg(F.count(F.lit(1)).alias("movie_count"))
+    )
+    decade = F.sum("movie_count").over(Window.partitionBy("decade"))
+    return counts.select("*", (F.col("movie_count") / decade).alias("genre_share")).where(non_empty("main_genre"))
+
+
+def country_decade_stats(clean: DataFrame) -> DataFrame:
+    """Film count and mean rating per country and decade; a film counts once for each of its countries."""
+    countries = F.array_remove(F.array_distinct(F.split("country", " / ")), "")
+    films = clean.select("rating_score", decade_trunc("year").alias("decade"), F.explode(countries).alias("country"))
+    return _rating_stats(films.where(F.col("decade").isNotNull()), [F.col("country"), F.col("decade")])
+
+
 def decade_buckets(clean: DataFrame) -> DataFrame:
     """Each row's decade by flooring (bigint), by truncation (int) and as a text label."""
     return clean.select(

@@ -48,6 +48,31 @@ def unique_comment_word_count(comments: DataFrame) -> DataFrame:
     return word_count(comments.select("comment_id", "text").distinct(), "text")
 
 
+def comment_volume_by_film(comments: DataFrame, films: DataFrame) -> DataFrame:
+    """Distinct comments and commenting days (UTC) per film, with the votes of its latest crawl.
+
+    Films without comments have 0, films missing from the catalog no votes.  Copies of a comment are
+    reduced before days are counted, and days per film are few, so no film is gathered in one task.
+    """
+    named = comments.where(F.col("film_id").isNotNull())
+    day = F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).alias("day")
+    comment_count = named.select("film_id", "comment_id").distinct().groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("comment_count")
+    )
+    comment_days = named.select("film_id", day).distinct().groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("comment_days")
+    )
+    votes = films.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(
+        F.max(F.struct("crawled_at", "rating_count"))["rating_count"].alias("rating_count")
+    )
+    return votes.join(comment_count.join(comment_days, "film_id"), "film_id", "full").select(
+        "film_id",
+        F.coalesce("comment_count", F.lit(0)).alias("comment_count"),
+        F.coalesce("comment_days", F.lit(0)).alias("comment_days"),
+        "rating_count",
+    )
+
+
 def line_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row per distinct line with ``occurrences``, its count over all lines."""
     return lines.groupBy(F.col(column).alias("line")).agg(

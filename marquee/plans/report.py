@@ -1,7 +1,7 @@
 """The whole catalog job: profile, clean, describe and answer the four catalog questions.
 
 :func:`catalog_report` returns each delivered result as its own lazy DataFrame, keyed by section
-name; :func:`section_sizes` turns such a mapping into one small table of row counts.  All
+name; :func:`delivered_sizes` turns such a mapping into one small table of row counts.  All
 sections read the same input and the same clean rows, which the caller may materialise once
 (see :func:`marquee.jobs.catalog_report`) so that the raw table is scanned and cleaned a single
 time for the whole report.
@@ -71,20 +71,6 @@ def desktop_catalog_report(raw: DataFrame, clean: DataFrame | None = None) -> di
     return sections
 
 
-def section_sizes(sections: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per section: ``section`` and ``row_count``, the rows that section delivers."""
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("section"), "row_count"
-        )
-        for name, df in sections.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 def deliver(sections: Mapping[str, DataFrame], workers: int = 4) -> dict[str, list[Row]]:
     """Fetch the rows of every section, running independent sections as concurrent Spark jobs.
 

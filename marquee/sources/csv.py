@@ -1,9 +1,8 @@
 """CSV input and output.
 
-Spark splits a CSV file across tasks only when records cannot contain line breaks.  Text
-columns of the catalogs may hold quoted line breaks and doubled quotes, so files are read with
-``multiLine`` and ``escape='"'``; each file is then read by one task, which is why
-``write_csv`` writes a folder of many part files that are read in parallel.
+A large CSV file is split across tasks, one line being one record.  Text that holds quoted line
+breaks needs ``multi_line``; each file is then read by one task, which is why ``write_csv`` writes a
+folder of many part files that are read in parallel.
 """
 
 from __future__ import annotations
@@ -39,15 +38,16 @@ def read_csv(
     schema: str | None = None,
     infer_schema: bool = False,
     sampling_ratio: float = 1.0,
+    multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read a UTF-8 CSV file or folder with a header line.
 
     With ``schema`` the types are given and no inference pass is made.  Otherwise, with
     ``infer_schema``, Spark scans the data (or a ``sampling_ratio`` share of it) to find each
-    column's type; without either every column is text.
+    column's type; without either every column is text.  ``multi_line`` allows quoted line breaks.
     """
-    opts = {**_SHARED_OPTIONS, "multiLine": "true", **options}
+    opts = {**_SHARED_OPTIONS, "multiLine": str(multi_line).lower(), **options}
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema)

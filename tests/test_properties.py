@@ -95,7 +95,7 @@ def test_random_catalogs_match_sql(spark, rows):
     os.makedirs(folder)
     _write(folder, rows)
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW films AS SELECT * FROM '{folder}/films.parquet'")
+    con.execute(f"CREATE TABLE films AS SELECT * FROM '{folder}/films.parquet'")
     for name, sql in [
         ("top_genres_by_decade", catalog.TOP_GENRES_BY_DECADE_SQL),
         ("decade_trend", catalog.DECADE_TREND_SQL),

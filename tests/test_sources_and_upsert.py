@@ -24,7 +24,7 @@ ODD_FILMS = [
 def test_csv_round_trip_keeps_every_value(spark):
     df = spark.createDataFrame(ODD_FILMS, FILMS_SCHEMA)
     path = write_csv(df.repartition(3), fresh_dir(spark, "csv"))
-    back = read_csv(spark, path, schema=FILMS_SCHEMA)
+    back = read_csv(spark, path, schema=FILMS_SCHEMA, multi_line=True)
     got = sorted(back.collect(), key=lambda r: r["film_id"])
     want = sorted(df.collect(), key=lambda r: r["film_id"])
     for g, w in zip(got, want):
@@ -115,9 +115,9 @@ def test_an_abandoned_attempt_does_not_block_the_next(spark):
 
 
 def test_a_version_can_be_committed_only_once(spark):
-    from marquee.operators.upsert import _create_new_file
+    from marquee.operators.upsert import _publish
 
     path = f"{fresh_dir(spark, 'log')}/000001.json"
-    _create_new_file(spark, path, '{"version": 1}')
+    _publish(spark, path, '{"version": 1}')
     with pytest.raises(Exception):
-        _create_new_file(spark, path, '{"version": 1}')
+        _publish(spark, path, '{"version": 1}')

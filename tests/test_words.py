@@ -74,10 +74,10 @@ def test_word_count_on_comments_equals_python(spark, data_root):
 
 
 def test_approx_top_words_bounds(spark, data_root):
-    comments = spark.read.parquet(str(data_root / "sf0.001" / "film_comments.parquet")).repartition(5)
+    comments = spark.read.parquet(str(data_root / "sf0.01" / "film_comments.parquet")).repartition(5)
     exact = {r["word"]: r["word_count"] for r in word_count(comments).collect()}
     total = sum(exact.values())
-    epsilon = 0.01
+    epsilon = 0.0005
     approx = [tuple(r) for r in approx_top_words(comments, k=10, epsilon=epsilon).collect()]
     assert len(approx) == 10
     for word, estimate in approx:
