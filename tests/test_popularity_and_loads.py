@@ -6,8 +6,9 @@ import pytest
 
 from marquee.functions.numeric import text_to_count
 from marquee.operators.upsert import read_current, upsert_latest
-from marquee.plans.catalog import country_decade_stats, decade_trend, genre_share_by_decade
+from marquee.plans.catalog import clean_catalog, country_decade_stats, decade_trend, genre_share_by_decade
 from marquee.plans.comments import comment_volume_by_film
+from marquee.plans.report import catalog_report
 from marquee.sources.csv import read_csv
 from marquee.sources.workspace import fresh_dir
 from pyspark.sql import functions as F
@@ -90,3 +91,17 @@ def test_quoted_line_breaks_need_the_option(spark, tmp_path, multi_line, count):
     path = tmp_path / "films.csv"
     path.write_text('id,title\n1,"two\nlines"\n')
     assert read_csv(spark, str(path), multi_line=multi_line).count() == count
+
+
+def test_report_from_a_csv_with_whole_years(spark, tmp_path):
+    path = tmp_path / "films.csv"
+    path.write_text(
+        "film_id,title,year,rating_score,rating_count,collect_count,genres,country,crawled_at\n"
+        "1,a,1994,9.0,200000,5,x/y,c,2024-05-01T12:00:00.000000Z\n2,b,,8.0,10,5,x,c,2024-05-01T12:00:00.000000Z\n"
+        "3,c,1996,,10,5,x,c,2024-05-01T12:00:00.000000Z\n"
+    )
+    films = read_csv(spark, str(path), infer_schema=True)
+    assert dict(films.dtypes)["year"] == "int"
+    sections = catalog_report(films, clean_catalog(films))
+    assert tuple(sections["decade_trend"].first())[:3] == ("1990s", 2, 8.5)
+    assert [r[0] for r in sections["top_rated"].collect()] == ["a"]
