@@ -3,7 +3,7 @@
 Every job takes ``(spark, folder)``, where ``folder`` holds the tables as
 ``<folder>/<name>.parquet``: ``films`` (the scraped catalog), ``film_text`` (an all-text export
 of another catalog) and ``film_comments`` (user comments).  Jobs that write intermediate files
-(CSV and text round trips, versioned tables, stream checkpoints) put them in a new folder under
+(versioned tables, stream checkpoints) put them in a new folder under
 the shared work folder named by ``spark.checkpoint.dir``.
 """
 
@@ -17,9 +17,7 @@ from marquee.plans import comments as com
 from marquee.plans import export as exp
 from marquee.plans import latest as lat
 from marquee.plans import report as rep
-from marquee.sources.csv import read_csv, write_csv
-from marquee.sources.lines import read_lines, write_lines
-from marquee.sources.tables import FILMS_SCHEMA, read_table, table_path
+from marquee.sources.tables import read_table, table_path
 from marquee.sources.workspace import fresh_dir
 from marquee.streaming import comments as streams
 
@@ -226,6 +224,11 @@ def top_rated_latest(spark: SparkSession, folder: str) -> DataFrame:
     return lat.top_rated_latest(_films(spark, folder))
 
 
+def crawl_vote_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each re-crawled film gains votes, and how its rating moved."""
+    return lat.crawl_vote_growth(_films(spark, folder))
+
+
 # --- profiling and cleaning ----------------------------------------------------------------------
 
 
@@ -301,27 +304,6 @@ def text_decade_trend(spark: SparkSession, folder: str) -> DataFrame:
     return cat.decade_trend(_clean_export(spark, folder))
 
 
-# --- CSV and text files ----------------------------------------------------------------------------
-
-
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the catalog as a CSV folder with a header, then read it back with its schema."""
-    path = write_csv(_films(spark, folder), fresh_dir(spark, "films-csv"))
-    return read_csv(spark, path, schema=FILMS_SCHEMA, multi_line=True)
-
-
-def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the all-text export as CSV, read it back with type inference, report the types."""
-    path = write_csv(_export(spark, folder), fresh_dir(spark, "export-csv"))
-    return exp.inferred_schema_report(read_csv(spark, path, infer_schema=True, multi_line=True))
-
-
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the comment texts as text files, read them back as lines, count each line."""
-    path = write_lines(_comments(spark, folder), "text", fresh_dir(spark, "comment-lines"))
-    return com.line_counts(read_lines(spark, path))
-
-
 # --- words -----------------------------------------------------------------------------------------
 
 
@@ -346,6 +328,11 @@ def comment_words_by_film(spark: SparkSession, folder: str) -> DataFrame:
     return com.comment_words_by_film(_comments(spark, folder))
 
 
+def genre_comment_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most typical words in the comments on each main genre."""
+    return com.genre_comment_words(_comments(spark, folder), _films(spark, folder))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_distinct_words(_comments(spark, folder), "text", DISTINCT_WORDS_SKETCH_RSD)
 

@@ -11,13 +11,18 @@ The ``*_SQL`` constants state the same results as DuckDB SQL over a table named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import first_item, non_empty
+from marquee.operators.ranking import top_n_per_group
 from marquee.operators.words import tokenize, top_words_per_group, word_count
+from marquee.plans.latest import FILMS_LATEST_SQL, latest_films
 
 # Most used words kept per film.
 WORDS_PER_FILM = 3
+# Most typical words kept per genre.
+WORDS_PER_GENRE = 10
 
 
 def tokenize_comments(comments: DataFrame) -> DataFrame:
@@ -73,6 +78,40 @@ def comment_volume_by_film(comments: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
+def genre_comment_words(comments: DataFrame, films: DataFrame, n: int = WORDS_PER_GENRE) -> DataFrame:
+    """The ``n`` words that set the comments on each main genre apart from all others.
+
+    Words rank by log-likelihood: how unlikely their count ``a`` in the genre and ``b`` elsewhere would be
+    if the genre used them as often as all comments do.  Only words more frequent than that qualify.
+    Each comment counts once, for the main genre of its film's latest crawl.
+
+    Comments meet their films before they are split, where Spark can divide a hot film's rows; from then
+    on only counts per genre and word travel.
+    """
+    genres = latest_films(films).select("film_id", first_item("genres").alias("main_genre"))
+    texts = comments.select("comment_id", "film_id", "text").where(F.col("film_id").isNotNull()).distinct()
+    counts = (
+        tokenize(texts.join(genres.where(non_empty("main_genre")), "film_id"), "text", keep=["main_genre"])
+        .groupBy("main_genre", "word")
+        .agg(F.count(F.lit(1)).alias("a"))
+    )
+    sizes = counts.groupBy("main_genre").agg(F.sum("a").alias("c"))
+    total = sizes.agg(F.sum("c")).scalar()
+    # Products of two counts outgrow a long.
+    a, used, c, n_words = (F.col(name).cast("double") for name in ("a", "used", "c", "n"))
+    expected, b = c * used / n_words, used - a
+    surplus = a * F.ln(a / expected) + F.when(b > 0, b * F.ln(b / ((n_words - c) * used / n_words))).otherwise(0.0)
+    scored = (
+        counts.withColumn("used", F.sum("a").over(Window.partitionBy("word")))
+        .join(sizes, "main_genre")
+        .withColumn("n", total)
+        .where(a > expected)
+        .select("main_genre", "word", F.col("a").alias("word_count"), (2 * surplus).alias("keyness"))
+    )
+    ranked = top_n_per_group(scored, ["main_genre"], [F.col("keyness").desc(), F.col("word").asc()], n, "word_rank")
+    return ranked.select("main_genre", F.col("word_rank").cast("int"), "word", "word_count", "keyness")
+
+
 def line_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row per distinct line with ``occurrences``, its count over all lines."""
     return lines.groupBy(F.col(column).alias("line")).agg(
@@ -116,8 +155,21 @@ ranked AS (
     FROM counts)
 SELECT * FROM ranked WHERE word_rank <= 3"""
 
-# Lines of the texts written one after another, each followed by a line feed.
-TEXT_LINES_SQL = """SELECT line, COUNT(*) AS occurrences
-FROM (SELECT unnest(string_split_regex(text, '\r\n|\r|\n')) AS line
-      FROM film_comments WHERE text IS NOT NULL)
-GROUP BY line"""
+GENRE_COMMENT_WORDS_SQL = f"""WITH latest AS ({FILMS_LATEST_SQL}),
+counts AS (
+    SELECT main_genre, word, COUNT(*) AS a
+    FROM (SELECT split_part(genres, '/', 1) AS main_genre, unnest(regexp_extract_all(text, '{_WORD}')) AS word
+          FROM (SELECT DISTINCT comment_id, film_id, text FROM film_comments) JOIN latest USING (film_id)
+          WHERE genres IS NOT NULL AND split_part(genres, '/', 1) <> '')
+    GROUP BY ALL),
+sums AS (
+    SELECT *, SUM(a) OVER (PARTITION BY word) - a AS b, SUM(a) OVER (PARTITION BY main_genre) AS c,
+           SUM(a) OVER () - SUM(a) OVER (PARTITION BY main_genre) AS d
+    FROM counts),
+scored AS (
+    SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                   + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS keyness
+    FROM sums WHERE a * (c + d) > c * (a + b))
+SELECT main_genre, CAST(ROW_NUMBER() OVER (PARTITION BY main_genre ORDER BY keyness DESC, word) AS INTEGER)
+           AS word_rank, word, a AS word_count, keyness
+FROM scored QUALIFY word_rank <= 10"""

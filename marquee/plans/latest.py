@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.operators.upsert import latest_per_key, read_current, upsert_latest
 from marquee.plans.catalog import clean_catalog, top_rated
 
+
 def newest_crawl_first() -> list[Column]:
     """Which of two rows of one film wins: newest crawl, then more votes, more collects and the
     higher rating (NULL lowest, NaN highest), then the smallest texts and year (NULL last)."""
@@ -52,6 +53,31 @@ def top_rated_latest(raw: DataFrame) -> DataFrame:
     return top_rated(clean_catalog(latest_films(raw)))
 
 
+def crawl_vote_growth(rows: DataFrame) -> DataFrame:
+    """Votes gained and the change of rating between a film's first and latest crawl.
+
+    Films crawled only once are left out.  Rows crawled at the same instant are settled as in
+    :func:`newest_crawl_first`; what comes after the rating there cannot change the result.  Both crawls
+    are plain maxima, so a film with very many crawls is reduced in every task before the shuffle.
+    """
+    time = F.unix_micros("crawled_at")
+    values = ["rating_count", "collect_count", "rating_score", "crawled_at"]
+    crawls = rows.groupBy("film_id").agg(
+        F.max(F.struct((-time).alias("order"), *values)).alias("first"),
+        F.max(F.struct(time.alias("order"), *values)).alias("last"),
+    )
+    gained = F.col("last.rating_count") - F.col("first.rating_count")
+    days = (F.col("last.order") + F.col("first.order")) / F.lit(86_400_000_000)
+    return crawls.where(F.col("first.crawled_at") < F.col("last.crawled_at")).select(
+        "film_id",
+        F.col("first.crawled_at").alias("first_crawled_at"),
+        F.col("last.crawled_at").alias("last_crawled_at"),
+        gained.alias("votes_gained"),
+        (gained / days).alias("votes_per_day"),
+        (F.col("last.rating_score") - F.col("first.rating_score")).alias("rating_change"),
+    )
+
+
 # Reference SQL (DuckDB) over a table named ``films``.
 FILMS_LATEST_SQL = """SELECT * EXCLUDE (rn) FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY film_id ORDER BY crawled_at DESC,
@@ -70,3 +96,17 @@ FROM clean WHERE rating_count > 100000
 ORDER BY rating_score DESC, rating_count DESC, title ASC NULLS FIRST, year ASC NULLS FIRST,
          genres ASC NULLS FIRST
 LIMIT 10"""
+
+CRAWL_VOTE_GROWTH_SQL = """WITH crawls AS (
+    SELECT * FROM films QUALIFY ROW_NUMBER() OVER (PARTITION BY film_id, crawled_at ORDER BY
+        rating_count DESC NULLS LAST, collect_count DESC NULLS LAST, rating_score DESC NULLS LAST) = 1),
+ends AS (
+    SELECT film_id, MIN(crawled_at) AS first_crawled_at, MAX(crawled_at) AS last_crawled_at
+    FROM crawls GROUP BY film_id HAVING MIN(crawled_at) < MAX(crawled_at))
+SELECT e.*, b.rating_count - a.rating_count AS votes_gained,
+       (b.rating_count - a.rating_count) * 86400e6
+           / (epoch_us(e.last_crawled_at) - epoch_us(e.first_crawled_at)) AS votes_per_day,
+       b.rating_score - a.rating_score AS rating_change
+FROM ends e
+JOIN crawls a ON a.film_id = e.film_id AND a.crawled_at = e.first_crawled_at
+JOIN crawls b ON b.film_id = e.film_id AND b.crawled_at = e.last_crawled_at"""

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from marquee.operators.cleaning import cleaning_audit
 from marquee.operators.profiling import describe_numeric, null_profile, row_count, schema_report
 from marquee.plans import catalog
+from marquee.sources.csv import read_csv
+from marquee.sources.workspace import fresh_dir
 
 # Numeric columns described after cleaning, in report order.
 DESCRIBED_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
@@ -71,6 +73,27 @@ def desktop_catalog_report(raw: DataFrame, clean: DataFrame | None = None) -> di
     return sections
 
 
+def csv_catalog_report(spark: SparkSession, path: str) -> DataFrame:
+    """The whole catalog job from a CSV file with a header; one row per row of the four analyses.
+
+    Column types are inferred.  The file is parsed once more into columnar form, which all sections read.
+    ``item`` names what a row is about, ``amount`` its films or votes, ``rating`` its (mean) rating, and
+    ``position`` its place in the analysis.
+    """
+    parsed = read_csv(spark, path, infer_schema=True)
+    table = fresh_dir(spark, "parsed-catalog")
+    parsed.write.parquet(table)
+    delivered = deliver(catalog_report(spark.read.schema(parsed.schema).parquet(table)))
+    items = {
+        "yearly_stats": lambda r: (str(r.year), r.movie_count, r.avg_rating),
+        "top_rated": lambda r: (r.title, r.rating_count, r.rating_score),
+        "decade_trend": lambda r: (r.decade, r.movie_count, r.avg_rating),
+        "top_genres_by_decade": lambda r: (f"{r.decade} {r.main_genre}", None, r.genre_avg_rating),
+    }
+    rows = [(name, i, *item(r)) for name, item in items.items() for i, r in enumerate(delivered[name], 1)]
+    return spark.createDataFrame(rows, "section string, position int, item string, amount bigint, rating double")
+
+
 def deliver(sections: Mapping[str, DataFrame], workers: int = 4) -> dict[str, list[Row]]:
     """Fetch the rows of every section, running independent sections as concurrent Spark jobs.
 
