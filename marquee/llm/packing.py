@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,16 @@ _GROUP = 32768
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+class Vocabulary(NamedTuple):
+    """Ordinary pieces in the order of their ids, which is that of merges, and special tokens with theirs."""
+
+    pieces: tuple[str, ...]
+    special: tuple[tuple[str, int], ...]
+
+
 @cache
-def byte_level_encoding(vocabulary: tuple[str, ...]) -> tiktoken.Encoding:
-    """A fast encoder for a byte-level BPE vocabulary, given in the order of ids, which is that of merges.
+def byte_level_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """A fast encoder for a byte-level BPE vocabulary.
 
     Such vocabularies write each byte as a printable character: printable Latin-1 characters stand for
     themselves, the other bytes for the characters from U+0100 on, in order.
@@ -34,19 +42,21 @@ def byte_level_encoding(vocabulary: tuple[str, ...]) -> tiktoken.Encoding:
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for i, token in enumerate(vocabulary)}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for i, token in enumerate(vocabulary.pieces)}
+    return tiktoken.Encoding(
+        "byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=dict(vocabulary.special)
+    )
 
 
-def read_vocabulary(tokenizer_file: str) -> tuple[str, ...]:
-    """The pieces of a ``tokenizers`` JSON file in the order of their ids, without its special tokens."""
+def read_vocabulary(tokenizer_file: str) -> Vocabulary:
+    """The vocabulary of a ``tokenizers`` JSON file."""
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ids = {i: token for token, i in content["model"]["vocab"].items() if token not in special}
     if sorted(ids) != list(range(len(ids))):
         raise ValueError(f"{tokenizer_file}: ids of ordinary tokens must run from 0 without gaps")
-    return tuple(ids[i] for i in range(len(ids)))
+    return Vocabulary(tuple(ids[i] for i in range(len(ids))), tuple(special.items()))
 
 
 class OpenSequences:
@@ -110,8 +120,8 @@ def pack(
 ) -> DataFrame:
     """Place every document in sequences of at most ``length`` tokens.
 
-    Each document is its token ids followed by ``end_id``; names of special tokens inside a text are
-    ordinary text, and a null text is empty.  A longer document is cut so that all its pieces but the
+    Each document is its token ids followed by ``end_id``.  The name of a special token inside a text
+    becomes that token, as in the ``tokenizers`` library; a null text is empty.  A longer document is cut so that all its pieces but the
     first are full.  One row per piece: id, ``piece`` from 0, ``start`` (tokens of the document before
     it), ``length``, ``token_ids`` (little-endian unsigned 32-bit numbers), ``sequence_id`` and its
     ``offset`` there.  Repeated rows are packed as often as they occur.
@@ -142,7 +152,7 @@ def pack(
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], vocabulary: tuple[str, ...], length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoding = byte_level_encoding(vocabulary)
     for batch in batches:
@@ -150,7 +160,7 @@ def _pieces(
             part = batch.slice(at, 512)
             rows, numbers, starts, sizes, tokens = [], [], [], [], []
             for row, text in enumerate(part.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 first = len(ids) % length or length
                 cuts = [0, *range(first, len(ids) + 1, length)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm import chat, html, language
 from marquee.llm.components import connected_components
@@ -148,6 +149,17 @@ def test_packed_pieces_give_the_documents_back(odd_documents):
     assert all(encoding.decode(v[:-1]) == (texts[i] or "") and v[-1] == 2 for i, v in ids.items()) and len(ids) == 9
 
 
+def test_token_ids_are_those_of_the_tokenizer_file():
+    file = vocabulary("byte_bpe_50k.json")
+    encoding, tokenizer = byte_level_encoding(read_vocabulary(file)), Tokenizer.from_file(file)
+    draw = random.Random(5)
+    # Made-up texts of odd characters, blanks and the name of a special token.
+    parts = [*"ab Z9'.,\n\t  ", "é", "漢", "🎬", "\u00a0", "\u3000", "<|", "<|endoftext|>", "'ll", "\u0301", "\r\n"]
+    for text in ("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3000)):
+        got = encoding.encode_to_numpy(text, allowed_special="all").tolist()
+        assert got == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_sequence():
     sizes = np.array([6, 5, 4, 3, 2])
     sequence, offset = best_fit_decreasing(sizes, 10)
