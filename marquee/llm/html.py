@@ -5,13 +5,14 @@ up text length and punctuation and divides by the number of nodes: running text
 captions low.  Ratios are smoothed over neighbouring nodes in page order, fused with the punctuation,
 and the paths above a threshold are the content.  The element that holds them all is the article; it is
 taken whole, so that its headings and short paragraphs stay, but for parts that name themselves as
-something else.
+something else.  Such a name does not count where the part turns out to hold the article itself.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -37,8 +38,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that are never part of the article.
-_ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
+# Elements that are not part of the article, unless they hold it.
+_ASIDE = frozenset("nav header footer aside form menu dialog button select".split())
 # Words in class, id or role that mark such parts.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -46,6 +47,11 @@ _ASIDE_NAMES = frozenset(
     "notice notices pager pagination popup promo related replies reply search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Those of them whose parts have no running text of their own: if there is much, it is the article's.
+_LAYOUT_NAMES = frozenset(
+    "breadcrumb breadcrumbs menu nav navbar navigation pager pagination search share sharing sidebar social toolbar "
+    "widget".split()
+)
 # A paragraph ends where one of these starts.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -62,13 +68,30 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：¿¡]")
 
 @dataclass
 class Element:
-    """An open element: its tag, the path of tags down to it, and whether it is beside the article."""
+    """An open element: its tag, the path of tags down to it, and whether it is beside the article.
+
+    ``part`` is the innermost element down to this one whose tag or name puts it beside the article, and
+    ``wrapper`` says whether such an element may be a frame around the article.  ``whole`` elements are in
+    an article or main element that is not beside anything.
+    """
 
     tag: str
     parent: Element | None
     path: str = ""
     aside: bool = False
     depth: int = 0
+    part: Element | None = None
+    wrapper: bool = False
+    whole: bool = False
+    held: int = 0
+
+    def asides(self) -> Iterator[Element]:
+        """The elements from this one up that are beside the article."""
+        part = self.part
+        while part is not None:
+            if part.aside:
+                yield part
+            part = part.parent.part
 
 
 @dataclass
@@ -131,18 +154,36 @@ def read_blocks(html: str) -> list[Block]:
                     here = found.parent
                 found = found.parent
             names = " ".join(filter(None, (g for m in _NAMED.findall(match["attributes"]) for g in m))).lower()
-            aside = here.aside or tag in _ASIDE or tag not in _FRAMES and _names_aside(names)
-            here = Element(tag, here, f"{here.path}/{tag}", aside, here.depth + 1)
+            marks = _aside_names(names)
+            if tag == "h1" or tag in _WHOLE and not marks:
+                _note_article(here, tag)
+            aside = tag in _ASIDE or tag not in _FRAMES and bool(marks)
+            whole = here.whole or tag in _WHOLE and not any(here.asides())
+            here = Element(tag, here, f"{here.path}/{tag}", aside, here.depth + 1, here.part, whole=whole)
+            if aside:
+                here.part, here.wrapper = here, (tag == "form" or tag not in _ASIDE) and marks <= _LAYOUT_NAMES
             links += tag == "a"
         if tag not in _INLINE:
             block, links = None, links if here.tag == "a" or links and tag == "br" else 0
     return [b for b in blocks if b.text]
 
 
-def _names_aside(names: str) -> bool:
-    """Whether a name marks a part beside the article; "has-sidebar" and the like only mention one."""
-    parts = [re.split("[_-]+", name) for name in names.split()]
-    return any(not _ASIDE_NAMES.isdisjoint(p) and {"has", "with", "no"}.isdisjoint(p) for p in parts)
+def _aside_names(names: str) -> set[str]:
+    """The words that mark a part beside the article; "has-sidebar" and the like only mention one."""
+    parts = [set(re.split("[_-]+", name)) for name in names.split()]
+    return {word for p in parts if {"has", "with", "no"}.isdisjoint(p) for word in p & _ASIDE_NAMES}
+
+
+def _note_article(holder: Element, tag: str) -> None:
+    """Note in the parts around an article, a main element or a page's title that they may be wrappers.
+
+    A page has one main element, and a form holds an article only if it holds the page.  Other parts
+    can also list teasers or comments as articles, so their text has to decide.
+    """
+    for part in holder.asides():
+        part.wrapper = part.wrapper or tag in _WHOLE or part.tag not in _ASIDE
+        if tag == "main" or tag == "article" and part.tag == "form":
+            part.aside = False
 
 
 def _ascii_lower(text: str) -> str:
@@ -159,12 +200,8 @@ def _common(a: Element, b: Element) -> Element:
     return a
 
 
-def main_text(html: str | None, threshold: float = 0.5) -> str:
-    """The article's text: its blocks in page order, joined by one space; empty if there is none."""
-    blocks = [b for b in read_blocks(html or "") if not b.element.aside]
-    if not blocks:
-        return ""
-    texts = [b.text for b in blocks]
+def _content(blocks: list[Block], texts: list[str], threshold: float) -> list[bool]:
+    """Which blocks are running text, by the ratios of their tag paths."""
     totals = defaultdict(lambda: [0, 0, 0])
     for block, text in zip(blocks, texts):
         total = totals[block.element.path]
@@ -179,7 +216,41 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
     by_path = defaultdict(float)
     for block, ratio in zip(blocks, fused):
         by_path[block.element.path] = max(by_path[block.element.path], ratio)
-    content = [b.element for b in blocks if by_path[b.element.path] >= threshold * max(by_path.values())]
+    least = threshold * max(by_path.values())
+    return [by_path[b.element.path] >= least for b in blocks]
+
+
+def _open_wrappers(blocks: list[Block], threshold: float) -> None:
+    """Let parts that hold most of the page's running text no longer count as beside the article."""
+    blocks = [b for b in blocks if all(part.wrapper for part in b.element.asides())]
+    if not any(any(b.element.asides()) for b in blocks):
+        return
+    # Where an article is in plain view, only parts inside it can hold more of it.
+    if any(b.element.whole and _PUNCTUATION.search(b.text) for b in blocks):
+        blocks = [b for b in blocks if b.element.whole]
+    texts = [b.text for b in blocks]
+    running = [
+        (b.element, max(0, len(text) - b.linked))
+        for b, text, content in zip(blocks, texts, _content(blocks, texts, threshold))
+        if content and _PUNCTUATION.search(text)
+    ]
+    for element, size in running:
+        for part in element.asides():
+            part.held += size
+    most = sum(size for _, size in running) / 2
+    for part in [part for element, _ in running for part in element.asides()]:
+        part.aside = part.held <= most
+
+
+def main_text(html: str | None, threshold: float = 0.5) -> str:
+    """The article's text: its blocks in page order, joined by one space; empty if there is none."""
+    blocks = read_blocks(html or "")
+    _open_wrappers(blocks, threshold)
+    blocks = [b for b in blocks if not any(b.element.asides())]
+    if not blocks:
+        return ""
+    texts = [b.text for b in blocks]
+    content = [b.element for b, running in zip(blocks, _content(blocks, texts, threshold)) if running]
     article = content[0]
     for element in content[1:]:
         article = _common(article, element)

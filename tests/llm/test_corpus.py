@@ -239,6 +239,15 @@ def test_best_branch_is_formatted_and_read_back(spark):
         ("plain &amp; 1 < 2", "plain & 1 < 2"),
         ("<nav><a>Home</a></nav><article><h1>T</h1><p>One, <b>two</b>.<p>Three\n four</article><footer>f</footer>", "T One, two. Three four"),
         ("<body class=has-sidebar><div><h2>T</h2><p>Long text, here.</p><div class='ad'>Buy</div></div><script>x</script>", "T Long text, here."),
+        ("<form><nav><a>Home</a></nav><article><h1>T</h1><p>Long text, here.</p></article><div class=ad>Buy, now.</div></form>", "T Long text, here."),
+        ("<form><nav><a>Home</a></nav><div><h2>T</h2><p>Long text, here.</p></div><footer>f</footer></form>", "T Long text, here."),
+        ("<p>Site</p><div class='content-sidebar-wrap'><main><p>Long text, here.</p></main><aside>Bio, short.</aside></div>", "Long text, here."),
+        ("<div class='content-sidebar-wrap'><div><p>Long text, here.</p></div><div class=sidebar>Bio</div></div>", "Long text, here."),
+        ("<div class='comments-layout'><article><p>Long text, here.</p></article><p class=comment>So long, thanks.</p></div>", "Long text, here."),
+        ("<head><title>x</title><body><p>Long text, here.</p>", "Long text, here."),
+        ("<article><p>Short, this.</p></article><div id=comments><article><p>A comment, longer than all the rest.</p></article></div>", "Short, this."),
+        ("<div><p>Short, this.</p></div><div id=comments><p>A comment, longer than all the rest.</p></div>", "Short, this."),
+        ("<nav>Home</nav><div class='cookie-notice'><p>We use cookies, as all do.</p></div><form>Search</form>", ""),
     ],
 )
 def test_main_text(page, text):
