@@ -18,9 +18,17 @@ _BLOCK = 8192
 _DIMENSIONS = 16
 
 
+def _finite(vector: Column | str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+
+
 def quantized(vector: Column, scale: int = 1024) -> Column:
-    """Each component times ``scale``, rounded down."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    """Each component times ``scale``, rounded down; null if a component is null or not finite.
+
+    Rounding gives whole numbers, which would hide such components from later checks.
+    """
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    return F.when(_finite(vector), whole)
 
 
 def top_inner_products(
@@ -33,7 +41,7 @@ def top_inner_products(
     or whose vector holds a null or non-finite component, take no part.  Shorter vectors count as
     filled up with zeros.  Scores beyond 64 bits are cut to the largest long.
     """
-    finite = F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    finite = _finite(vector_col)
     sides = [
         rows.filter(F.col(id_col).isNotNull() & finite).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
         for rows in (queries, vectors)

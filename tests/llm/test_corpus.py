@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from marquee.llm import chat, html, language
 from marquee.llm.components import connected_components
 from marquee.llm.decontaminate import drop_contaminated, find_leaks
-from marquee.llm.nearest import top_inner_products
+from marquee.llm.nearest import quantized, top_inner_products
 from marquee.llm.packing import best_fit_decreasing, byte_level_encoding, pack, read_vocabulary
 from marquee.llm.shards import write_shards
 from marquee.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -127,6 +127,17 @@ def test_top_inner_products_match_brute_force(spark):
         assert got[query] == [(i, -s) for s, i in sorted(scores)[:10]]
 
 
+def test_vectors_that_are_not_finite_take_no_part(spark):
+    odd = [[1.0, float("nan")], [1.0, float("inf")], [1.0, float("-inf")], [1.0, None], None]
+    rows = [(i, v) for i, v in enumerate([[1.0, -0.5], [0.25, 0.0003], *odd])]
+    for kind in ("float", "double"):
+        table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+        whole = table.select("vec_id", quantized(F.col("embedding")).alias("embedding"))
+        assert [r.embedding for r in whole.orderBy("vec_id").collect()] == [[1024, -512], [256, 0], *[None] * 5]
+        got = top_inner_products(whole, whole, 10).orderBy("query_id").collect()
+        assert [tuple(r) for r in got] == [(0, 1, 1, 1024 * 256), (1, 1, 0, 1024 * 256)]
+
+
 def test_every_row_lands_in_one_shard(spark, odd_documents):
     shards = write_shards(odd_documents, fresh_dir(spark, "shards"), 4, bucket_bytes=50_000).collect()
     slots = collections.defaultdict(list)
