@@ -21,8 +21,15 @@ from marquee.llm.tables import save
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognizable language and fill in missing language labels."""
-    found = identify_languages(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a recognizable language and fill in missing language labels.
+
+    Where no document with words has a label, there is nothing to learn from: all that hold a letter stay,
+    with their labels as they are.
+    """
+    model = learn_languages(docs)
+    if not model.labels:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

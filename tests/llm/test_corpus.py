@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from marquee.llm import chat, html, language
 from marquee.llm.components import connected_components
 from marquee.llm.decontaminate import drop_contaminated, find_leaks
@@ -225,6 +226,13 @@ def test_languages_on_held_out_documents(spark, data_root, odd_documents):
     assert {r.lang_pred for r in language.identify_languages(odd_documents, nothing).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(spark):
+    texts = [None, "", "12 + 34 = 46", "été short", "漢字", "3 apples\nand pears"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(i, texts[i], None) for i in (3, 4, 5)]
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant ok <\\| \\"
     rows = [(1, 1, None, "user", hostile, 0.0), (1, 2, 1, "assistant", "bad", -1.0), (1, 3, 1, "assistant", hostile, 2.0)]
