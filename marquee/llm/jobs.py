@@ -75,7 +75,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     another number of shards, so ``grown_shard`` is null.
     """
     path = fresh_dir(spark, "shards")
-    shards = write_shards(_table(spark, folder, "documents").select("doc_id", "text"), path, shards=40)
+    shards = write_shards(_table(spark, folder, "documents"), path, shards=40)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return shards.select(
         "doc_id",

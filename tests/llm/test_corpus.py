@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
-from marquee.llm import chat, html, language
+from marquee.llm import chat, html, jobs, language
 from marquee.llm.components import connected_components
 from marquee.llm.decontaminate import drop_contaminated, find_leaks
 from marquee.llm.nearest import quantized, top_inner_products
@@ -149,6 +149,14 @@ def test_every_row_lands_in_one_shard(spark, odd_documents):
     assert collections.Counter(r.text for r in shards) == collections.Counter(r.text for r in odd_documents.collect())
 
 
+def test_written_shards_hold_whole_documents(spark, data_root):
+    folder = data_root / "sf0.001"
+    docs = spark.read.parquet(str(folder / "documents.parquet"))
+    written = spark.read.parquet(*jobs.shuffled_shards(spark, str(folder)).inputFiles())
+    assert written.columns == [*docs.columns, "slot"]
+    assert written.drop("slot").exceptAll(docs).isEmpty() and written.count() == docs.count()
+
+
 def test_packed_pieces_give_the_documents_back(odd_documents):
     file = vocabulary("byte_bpe_50k.json")
     pieces = pack(odd_documents, file, length=64).filter("doc_id is not null and doc_id < 9").collect()
