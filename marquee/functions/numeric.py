@@ -23,7 +23,10 @@ _COUNT_FOR_DIVISION = "decimal(12,0)"
 # form feed and vertical tab.
 _ASCII_BLANKS = " \t\n\r\f\x0b"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_PLAIN_DECIMAL = f"^{_DECIMAL}$"
+# A decimal number in units of ten thousand.
+_TEN_THOUSANDS = f"^{_DECIMAL}万$"
 
 
 def _col(c: str | Column) -> Column:
@@ -90,12 +93,21 @@ def text_to_number(c: str | Column) -> Column:
     )
 
 
-def text_to_count(c: str | Column) -> Column:
+def text_to_count(c: str | Column, ten_thousands: bool = False) -> Column:
     """Read text as a whole count, truncating a fraction toward zero (``'2313.0'`` gives 2313).
 
-    Only the digits before the decimal point are read, so large counts keep every digit and nothing
-    is rounded up; NaN and unreadable text are NULL.
+    With ``ten_thousands`` a number directly followed by ``万`` is 10,000 times that number, so
+    ``'1.2万'`` gives 12000.  Only digits are moved and read, so large counts keep every digit and
+    nothing is rounded up; NaN and unreadable text are NULL.
     """
     t = strip_ascii_blanks(c)
     whole = F.substring_index(t, ".", 1)
-    return F.when(t.rlike(_PLAIN_DECIMAL), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint")))
+    count = F.when(
+        t.rlike(_PLAIN_DECIMAL), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint"))
+    )
+    if not ten_thousands:
+        return count
+    number = F.concat(F.rtrim(t, F.lit("万")), F.lit("."))
+    moved = F.rpad(F.substring(F.split_part(number, F.lit("."), F.lit(2)), 1, 4), 4, "0")
+    digits = F.concat(F.split_part(number, F.lit("."), F.lit(1)), moved)
+    return F.when(t.rlike(_TEN_THOUSANDS), digits.try_cast("bigint")).otherwise(count)

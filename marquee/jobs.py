@@ -3,8 +3,7 @@
 Every job takes ``(spark, folder)``, where ``folder`` holds the tables as
 ``<folder>/<name>.parquet``: ``films`` (the scraped catalog), ``film_text`` (an all-text export
 of another catalog) and ``film_comments`` (user comments).  Jobs that write intermediate files
-(versioned tables, stream checkpoints) put them in a new folder under
-the shared work folder named by ``spark.checkpoint.dir``.
+(tables, stream checkpoints) put them in a new folder under the shared work folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -65,7 +64,7 @@ def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataF
     ``echo`` the schema and the preview rows are printed, as the job's console output.
     """
     raw = _films(spark, folder)
-    sections = rep.catalog_report(raw, cat.clean_catalog(raw))
+    sections = rep.catalog_report(raw)
     delivered = rep.deliver(sections)
     if echo:
         raw.printSchema()
@@ -77,7 +76,7 @@ def catalog_report(spark: SparkSession, folder: str, echo: bool = True) -> DataF
 def desktop_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     """The desktop variant of the catalog job: no preview, short column names."""
     raw = _films(spark, folder)
-    sections = rep.desktop_catalog_report(raw, cat.clean_catalog(raw))
+    sections = rep.desktop_catalog_report(raw)
     return rep.delivered_sizes(spark, rep.deliver(sections))
 
 
@@ -214,10 +213,9 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def films_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the catalog into a fresh versioned table, then load it again (a harmless no-op)."""
-    table = fresh_dir(spark, "films-latest")
+    """Write the catalog as a table of latest crawls, then load it again (a harmless no-op)."""
     load = _films(spark, folder)
-    return lat.merge_film_loads(spark, table, [load, load])
+    return lat.merge_film_loads([load, load], fresh_dir(spark, "films-latest"))
 
 
 def top_rated_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marquee.operators.cleaning import (
 from marquee.operators.grouping import group_stats
 from marquee.operators.profiling import describe_numeric, null_profile, row_count, schema_report
 from marquee.operators.ranking import rank_within, sort_positions, top_k, top_n_per_group
-from marquee.operators.upsert import latest_per_key, read_current, upsert_latest
+from marquee.operators.upsert import latest_per_key, upsert_latest
 from marquee.operators.words import (
     approx_distinct_words,
     approx_top_words,
@@ -33,7 +33,6 @@ __all__ = [
     "missing_rows",
     "null_profile",
     "rank_within",
-    "read_current",
     "row_count",
     "schema_report",
     "sort_positions",

@@ -70,14 +70,23 @@ def cleaning_audit(raw: DataFrame, required: str, impute: str) -> DataFrame:
     NULL), ``rows_dropped``, ``values_filled`` (kept rows whose ``impute`` is NULL, or 0 when
     there is no fill value) and ``fill_value`` (mean of the non-NULL ``impute`` values).
     """
+    return audit_row(raw.agg(*audit_counts(required, impute)))
+
+
+def audit_counts(required: str, impute: str) -> list[Column]:
+    """The aggregates behind :func:`cleaning_audit`, to compute together with others in one scan."""
     kept = F.col(required).isNotNull()
-    stats = raw.agg(
+    return [
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(kept).alias("rows_after"),
         F.count_if(kept & F.col(impute).isNull()).alias("__to_fill"),
         F.avg(F.col(impute).cast("double")).alias("fill_value"),
-    )
-    return stats.select(
+    ]
+
+
+def audit_row(counts: DataFrame) -> DataFrame:
+    """The row of :func:`cleaning_audit` from the one row of :func:`audit_counts`."""
+    return counts.select(
         "rows_before",
         "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"),

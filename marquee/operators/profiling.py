@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import rounded_ratio
@@ -45,10 +45,19 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     ``100 * null_count / rows`` rounded half up to 2 places, NULL for a table without rows.
     """
     cols = list(columns) if columns is not None else df.columns
-    counts = df.agg(
+    return null_shares(df.agg(*null_counts(cols)), cols)
+
+
+def null_counts(columns: Sequence[str]) -> list[Column]:
+    """The aggregates behind :func:`null_profile`, to compute together with others in one scan."""
+    return [
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)],
-    )
+        *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(columns)],
+    ]
+
+
+def null_shares(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of :func:`null_profile` from the one row of :func:`null_counts`."""
 
     def as_row(i: int, name: str):
         n = F.col(f"__n{i}")
@@ -58,7 +67,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             rounded_ratio(n * F.lit(100), F.col("__rows"), 2).alias("null_pct"),
         )
 
-    return _unpivot_struct_rows(counts, cols, as_row)
+    return _unpivot_struct_rows(counts, list(columns), as_row)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:

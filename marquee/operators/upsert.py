@@ -1,39 +1,19 @@
 """Keeping the winning row per key across repeated loads.
 
-A table is a folder of immutable versions plus a commit log with one small JSON entry per
-version.  Rows are spread over a fixed number of hash buckets of the key.  An upsert rewrites
-only the buckets its load touches: it reads those buckets of the current version, adds the load,
-keeps the winning row per key and writes the merged buckets into a new version folder; the other
-buckets are carried over by reference.  The log entry, published last in one step, lists the folder that holds each bucket (at most ``buckets`` entries), so a job
-that dies half way leaves the current version untouched, and its orphaned folder, named for
-that attempt, is never read and never blocks a retry.  Two writers racing for the same version
-number cannot both commit: the second finds the first one's entry and fails.
-
-The winner is chosen by a total order on the rows, so loading the same rows again yields a
-version equal to the current one, and the order in which loads arrive does not change the final
-table.
+A table is a Parquet folder.  Merging a load writes the table anew into another folder, so readers of the
+old one are not disturbed and a job that dies half way changes nothing; whoever owns the table points its
+readers at the new folder.  The winner of a key is chosen by a total order on the rows, so loading the same
+rows again changes nothing, nor does the order in which loads arrive.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
 from marquee.operators.ranking import top_n_per_group
 
-# Hash buckets of a new table.  Each bucket is rewritten whole when a load touches it, so on a
-# large table choose enough buckets to keep one bucket to about a gigabyte.
-DEFAULT_BUCKETS = 64
-
-_LOG_SCHEMA = "version int, buckets int, columns string, files array<struct<bucket: int, path: string>>"
-_BUCKET = "__bucket"
-
 
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first row under ``order_by`` (for example newest crawl first).
@@ -44,116 +24,13 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataF
     return top_n_per_group(df, [key], order_by, n=1, name="__rank").drop("__rank")
 
 
-def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _log_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_commits"
-
-
-def _last_commit(spark: SparkSession, table: str):
-    """The newest log entry as a Row, or None for a table without versions."""
-    try:
-        log = (
-            spark.read.schema(_LOG_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(_log_path(table))
-        )
-    except AnalysisException:
-        return None
-    return log.orderBy(F.col("version").desc()).first()
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the table."""
-    commit = _last_commit(spark, table)
-    if commit is None:
-        raise FileNotFoundError(f"no committed version under {table}")
-    if not commit["files"]:
-        return spark.createDataFrame([], StructType.fromJson(json.loads(commit["columns"])))
-    return spark.read.parquet(*[f["path"] for f in commit["files"]])
-
-
 def upsert_latest(
-    spark: SparkSession,
-    table: str,
-    load: DataFrame,
-    key: str,
-    order_by: Sequence[Column],
-    buckets: int = DEFAULT_BUCKETS,
-) -> int:
-    """Merge ``load`` into the versioned table at ``table``; the first row per key wins.
-
-    ``buckets`` applies when the table is created; later upserts keep the table's own count.
-    Returns the number of the version written.
-    """
-    commit = _last_commit(spark, table)
-    if commit is not None:
-        buckets = commit["buckets"]
-    current = {} if commit is None else {f["bucket"]: f["path"] for f in commit["files"]}
-    version = 1 if commit is None else commit["version"] + 1
-
-    folder = f"{table.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
-    load = load.withColumn(_BUCKET, _bucket_of(key, buckets))
-    if current:
-        # Written once, so that the buckets found and the rows merged come from the same evaluation.
-        staged = f"{folder}-load"
-        load.write.parquet(staged)
-        load = spark.read.schema(load.schema).parquet(staged)
-        kept = [current[r[0]] for r in load.select(_BUCKET).distinct().collect() if r[0] in current]
-        if kept:
-            old = spark.read.parquet(*kept).withColumn(_BUCKET, _bucket_of(key, buckets))
-            load = old.unionByName(load)
-
-    winners = latest_per_key(load, key, order_by)
-    # Rebalanced on the bucket: adaptive execution gives a small bucket one task (one file)
-    # and splits a large one over several tasks of the advisory partition size.
-    winners.hint("rebalance", _BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(
-        folder
-    )
-
-    files = current | {b: f"{folder}/{_BUCKET}={b}" for b in _written_buckets(spark, folder)}
-    entry = {
-        "version": version,
-        "buckets": buckets,
-        "columns": winners.drop(_BUCKET).schema.json(),
-        "files": [{"bucket": b, "path": p} for b, p in sorted(files.items())],
-    }
-    _publish(spark, f"{_log_path(table)}/{version:06d}.json", json.dumps(entry))
-    return version
-
-
-def _file_context(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, target, target.getFileSystem(conf)
-
-
-def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
-    _, target, fs = _file_context(spark, folder)
-    names = [status.getPath().getName() for status in fs.listStatus(target)]
-    return [int(n.partition("=")[2]) for n in names if n.startswith(f"{_BUCKET}=")]
-
-
-def _publish(spark: SparkSession, path: str, text: str) -> None:
-    """Make a complete file appear under a name that must be free.
+    table: DataFrame | None, load: DataFrame, key: str, order_by: Sequence[Column], path: str
+) -> DataFrame:
+    """Merge ``load`` into ``table`` and write the result to the new folder ``path``; returns it.
 
-    It is written under a hidden name that readers skip, then renamed without overwriting.  A writer that
-    dies before the rename leaves nothing behind that counts; of two writers, the later one fails.
+    The first row per key under ``order_by`` stays.  Without a table the load becomes one.
     """
-    jvm, target, fs = _file_context(spark, path)
-    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
-    out = fs.create(hidden, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.NONE
-    context.rename(fs.makeQualified(hidden), fs.makeQualified(target), options)
+    rows = load if table is None else table.unionByName(load)
+    latest_per_key(rows, key, order_by).write.parquet(path)
+    return load.sparkSession.read.schema(rows.schema).parquet(path)

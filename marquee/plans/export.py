@@ -2,9 +2,10 @@
 
 An export holds every measure as text the way a CSV field would: years such as ``' 1994 '`` or
 ``'1994.0'``, ratings such as ``'nan'`` or ``'暂无评分'`` (not rated yet), vote counts such as
-``'1.2万'``.  :func:`convert_export` reads each value as a plain decimal number after ignoring
-ASCII blanks, turns ``nan`` into NaN and everything else unreadable into NULL.  It is a column
-expression in the JVM, so it runs inside the scan's generated code.
+``'1.2万'`` (12,000).  :func:`convert_export` reads each value as a plain decimal number after
+ignoring ASCII blanks, vote counts also in ten thousands, turns ``nan`` into NaN and everything else
+unreadable into NULL.  It is a column expression in the JVM, so it runs inside the scan's generated
+code.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def convert_export(export: DataFrame) -> DataFrame:
         year.alias("year"),
         trunc_int(year).alias("year_int"),
         text_to_number("rating_score").alias("rating_score"),
-        text_to_count("rating_count").alias("rating_count"),
+        text_to_count("rating_count", ten_thousands=True).alias("rating_count"),
         text_to_count("collect_count").alias("collect_count"),
         "genres",
     )
@@ -78,12 +79,17 @@ _NUM = """CASE WHEN lower(trim({c}, ' \t\n\r\x0b\x0c')) = 'nan' THEN CAST('NaN'
 _COUNT = """CASE WHEN regexp_full_match(trim({c}, ' \t\n\r\x0b\x0c'),
                                  '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
      THEN CAST(TRUNC(CAST(trim({c}, ' \t\n\r\x0b\x0c') AS DECIMAL(38, 6))) AS BIGINT) END"""
+# Votes are read like a count, or in units of ten thousand.
+_VOTES = f"""CASE WHEN regexp_full_match(trim({{c}}, ' \t\n\r\x0b\x0c'),
+                                 '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)万')
+     THEN CAST(TRUNC(CAST(rtrim(trim({{c}}, ' \t\n\r\x0b\x0c'), '万') AS DECIMAL(28, 10)) * 10000) AS BIGINT)
+     ELSE {_COUNT} END"""
 
 CAST_NUMERIC_SQL = f"""SELECT film_id, title, {_NUM.format(c='year')} AS year,
        CASE WHEN isnan({_NUM.format(c='year')}) THEN NULL
             ELSE TRY_CAST(TRUNC({_NUM.format(c='year')}) AS INTEGER) END AS year_int,
        {_NUM.format(c='rating_score')} AS rating_score,
-       {_COUNT.format(c='rating_count')} AS rating_count,
+       {_VOTES.format(c='rating_count')} AS rating_count,
        {_COUNT.format(c='collect_count')} AS collect_count, genres
 FROM film_text"""
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.upsert import latest_per_key, read_current, upsert_latest
+from marquee.operators.upsert import latest_per_key, upsert_latest
 from marquee.plans.catalog import clean_catalog, top_rated
 
 
@@ -37,11 +37,14 @@ def latest_films(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, "film_id", newest_crawl_first())
 
 
-def merge_film_loads(spark: SparkSession, table: str, loads: Iterable[DataFrame]) -> DataFrame:
-    """Upsert each load into the table at ``table`` in turn; return the resulting table."""
-    for load in loads:
-        upsert_latest(spark, table, load, "film_id", newest_crawl_first())
-    return read_current(spark, table)
+def merge_film_loads(loads: Iterable[DataFrame], folder: str, table: DataFrame | None = None) -> DataFrame:
+    """Merge each load in turn into ``table``, or into a new one; return the resulting table.
+
+    Each merge writes the table to a folder of its own under ``folder``, which must be new.
+    """
+    for number, load in enumerate(loads, 1):
+        table = upsert_latest(table, load, "film_id", newest_crawl_first(), f"{folder}/load-{number}")
+    return table
 
 
 def top_rated_latest(raw: DataFrame) -> DataFrame:

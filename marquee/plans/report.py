@@ -1,10 +1,9 @@
 """The whole catalog job: profile, clean, describe and answer the four catalog questions.
 
 :func:`catalog_report` returns each delivered result as its own lazy DataFrame, keyed by section
-name; :func:`delivered_sizes` turns such a mapping into one small table of row counts.  All
-sections read the same input and the same clean rows, which the caller may materialise once
-(see :func:`marquee.jobs.catalog_report`) so that the raw table is scanned and cleaned a single
-time for the whole report.
+name; :func:`delivered_sizes` turns such a mapping into one small table of row counts.  The raw table
+is read three times however many sections there are: one aggregate yields all counts and the mean year,
+one pass writes the clean rows that the analyses share, and the preview takes its few rows.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import cleaning_audit
-from marquee.operators.profiling import describe_numeric, null_profile, row_count, schema_report
+from marquee.operators.cleaning import audit_counts, audit_row, drop_missing
+from marquee.operators.profiling import describe_numeric, null_counts, null_shares, schema_report
 from marquee.plans import catalog
 from marquee.sources.csv import read_csv
 from marquee.sources.workspace import fresh_dir
@@ -34,24 +33,33 @@ DESKTOP_NAMES = {
 }
 
 
-def catalog_report(
-    raw: DataFrame, clean: DataFrame | None = None, preview: int = 5
-) -> dict[str, DataFrame]:
+def catalog_report(raw: DataFrame, preview: int = 5) -> dict[str, DataFrame]:
     """Every section of the catalog job, in delivery order.
 
-    ``clean`` defaults to :func:`marquee.plans.catalog.clean_catalog` of ``raw``.
+    The counts are taken and the clean rows written at once, to a new folder of the shared work folder.
     """
-    clean = catalog.clean_catalog(raw) if clean is None else clean
+    spark = raw.sparkSession
+    counted = raw.agg(*null_counts(raw.columns), *audit_counts("rating_score", "year"))
+    totals = counted.first()
+    counts = spark.createDataFrame([totals], counted.schema)
+
+    # Only the columns that the sections below read.
+    rated = drop_missing(raw, ["rating_score"]).select("title", "genres", *DESCRIBED_COLUMNS)
+    path = fresh_dir(spark, "clean-catalog")
+    mean_year = F.lit(totals["fill_value"]).cast(raw.schema["year"].dataType)
+    rated.withColumn("year", F.coalesce("year", mean_year)).write.parquet(path)
+    clean = spark.read.schema(rated.schema).parquet(path)
+
     sections: dict[str, DataFrame] = {
         "schema": schema_report(raw),
-        "row_count": row_count(raw),
+        "row_count": counts.select(F.col("rows_before").alias("row_count")),
     }
     if preview:
         sections["preview"] = catalog.preview_rows(raw, preview)
     sections.update(
         {
-            "null_profile": null_profile(raw),
-            "cleaning_audit": cleaning_audit(raw, "rating_score", "year"),
+            "null_profile": null_shares(counts, raw.columns),
+            "cleaning_audit": audit_row(counts),
             "describe_numeric": describe_numeric(clean, DESCRIBED_COLUMNS),
             "yearly_stats": catalog.yearly_stats(clean),
             "top_rated": catalog.top_rated(clean),
@@ -62,9 +70,9 @@ def catalog_report(
     return sections
 
 
-def desktop_catalog_report(raw: DataFrame, clean: DataFrame | None = None) -> dict[str, DataFrame]:
+def desktop_catalog_report(raw: DataFrame) -> dict[str, DataFrame]:
     """The report without a preview, with the analyses under their short column names."""
-    sections = catalog_report(raw, clean, preview=0)
+    sections = catalog_report(raw, preview=0)
     for name in ("yearly_stats", "top_rated", "decade_trend", "top_genres_by_decade"):
         df = sections[name]
         sections[name] = df.withColumnsRenamed(

@@ -95,6 +95,16 @@ def test_text_to_count_truncates_fraction(spark):
     assert got == [2313, 2313, 17, None, None, None, None, 123456789012345]
 
 
+def test_counts_in_ten_thousands_are_exact(spark):
+    want = {
+        "1.2万": 12000, " 15.3万 ": 153000, "3万": 30000, ".00019万": 1, "-1.23456万": -12345, "1.万": 10000,
+        "万": None, "1.2 万": None, "1.2万万": None, "万1": None, "2313.0": 2313, "nan": None, None: None,
+    }
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    got = {r[0]: r[1] for r in df.select("t", text_to_count("t", ten_thousands=True)).collect()}
+    assert got == want
+
+
 def test_rounded_mean_rounds_exact_ties_up(spark):
     # 8.07 and 8.08 average to exactly 8.075, which a float mean may round either way.
     df = spark.createDataFrame([(8.07,), (8.08,), (None,), (float("nan"),)], "r double")

@@ -4,6 +4,7 @@ import pytest
 
 from marquee import jobs
 from marquee.operators import cleaning_audit, describe_numeric, null_profile
+from marquee.plans.report import catalog_report
 from marquee.sources import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -66,6 +67,14 @@ def test_profiles_scan_once(spark, folder):
         assert _plan(df).count("FileScan parquet") == 1, name
 
 
+def test_the_report_scans_the_catalog_once_more_than_its_counts_and_clean_rows(spark, folder):
+    sections = catalog_report(read_table(spark, folder, "films"))
+    # A plan names the folder of every scan; only the preview still reads the catalog itself.
+    locations = {name: _plan(df).count("films.parquet") for name, df in sections.items()}
+    assert {name for name, count in locations.items() if count} == {"preview"}
+    assert locations["preview"] == 1
+
+
 def test_clean_rows_add_one_scan_for_the_fill_value(spark, folder):
     plan = _plan(jobs.describe_numeric(spark, folder))
     # The raw mean year is one scalar subquery reading only the year column.

@@ -5,12 +5,10 @@ from datetime import datetime
 import pytest
 
 from marquee.functions.numeric import text_to_count
-from marquee.operators.upsert import read_current, upsert_latest
-from marquee.plans.catalog import clean_catalog, country_decade_stats, decade_trend, genre_share_by_decade
+from marquee.plans.catalog import country_decade_stats, decade_trend, genre_share_by_decade
 from marquee.plans.comments import comment_volume_by_film
 from marquee.plans.report import catalog_report
 from marquee.sources.csv import read_csv
-from marquee.sources.workspace import fresh_dir
 from pyspark.sql import functions as F
 
 FILMS = "year double, rating_score double, genres string, country string"
@@ -63,17 +61,6 @@ def test_counts_are_cut_not_rounded(spark):
     assert [r[0] for r in texts.select(text_to_count("t")).collect()] == [2, -2, 0]
 
 
-def test_empty_first_load_and_dead_writer(spark):
-    table = fresh_dir(spark, "latest")
-    load = spark.createDataFrame([(1, 5)], "id long, at long")
-    upsert_latest(spark, table, load.limit(0), "id", [F.desc("at")], buckets=4)
-    assert read_current(spark, table).count() == 0
-    # A writer that died before publishing leaves a hidden file only.
-    open(f"{table}/_commits/.left-behind", "w").close()
-    assert upsert_latest(spark, table, load, "id", [F.desc("at")]) == 2
-    assert rows(read_current(spark, table).select("id", "at")) == [(1, 5)]
-
-
 def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path):
     path = tmp_path / "films.csv"
     path.write_text("id,title\n" + "".join(f"{i},film {i}\n" for i in range(400_000)))
@@ -102,6 +89,6 @@ def test_report_from_a_csv_with_whole_years(spark, tmp_path):
     )
     films = read_csv(spark, str(path), infer_schema=True)
     assert dict(films.dtypes)["year"] == "int"
-    sections = catalog_report(films, clean_catalog(films))
+    sections = catalog_report(films)
     assert tuple(sections["decade_trend"].first())[:3] == ("1990s", 2, 8.5)
     assert [r[0] for r in sections["top_rated"].collect()] == ["a"]

@@ -2,12 +2,7 @@
 
 import datetime
 
-import pytest
-
-from pyspark.sql import functions as F
-
-from marquee.operators import read_current, upsert_latest
-from marquee.plans.latest import latest_films, merge_film_loads, newest_crawl_first
+from marquee.plans.latest import latest_films, merge_film_loads
 from marquee.sources import FILMS_SCHEMA, fresh_dir, from_lines, read_csv, read_lines, write_csv, write_lines
 
 T = datetime.datetime
@@ -55,8 +50,8 @@ def _crawl(fid, when, votes, rating=8.0):
 def test_newest_crawl_wins_whatever_the_load_order(spark):
     old = spark.createDataFrame([_crawl(1, T(2025, 1, 1), 10), _crawl(2, T(2025, 1, 1), 5)], FILMS_SCHEMA)
     new = spark.createDataFrame([_crawl(1, T(2025, 2, 1), 20, 8.1)], FILMS_SCHEMA)
-    forward = merge_film_loads(spark, fresh_dir(spark, "latest"), [old, new])
-    backward = merge_film_loads(spark, fresh_dir(spark, "latest"), [new, old])
+    forward = merge_film_loads([old, new], fresh_dir(spark, "latest"))
+    backward = merge_film_loads([new, old], fresh_dir(spark, "latest"))
     want = {(1, 20, 8.1), (2, 5, 8.0)}
     for table in (forward, backward):
         assert {(r["film_id"], r["rating_count"], r["rating_score"]) for r in table.collect()} == want
@@ -64,9 +59,9 @@ def test_newest_crawl_wins_whatever_the_load_order(spark):
 
 def test_reloading_changes_nothing(spark, data_root):
     films = spark.read.parquet(str(data_root / "odd" / "films.parquet"))
-    table = fresh_dir(spark, "latest")
-    once = merge_film_loads(spark, table, [films])
-    twice = merge_film_loads(spark, table, [films])
+    folder = fresh_dir(spark, "latest")
+    once = merge_film_loads([films], f"{folder}/once")
+    twice = merge_film_loads([films], f"{folder}/twice", once)
     # Spark's set difference treats NaN as equal to NaN, unlike Python's row comparison.
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == films.select("film_id").distinct().count()
@@ -78,46 +73,19 @@ def test_same_instant_ties_go_to_more_votes(spark):
     assert [(r["film_id"], r["rating_count"]) for r in got] == [(1, 30)]
 
 
-def test_versions_are_numbered_and_readable(spark):
-    table = fresh_dir(spark, "latest")
-    load = spark.createDataFrame([_crawl(1, T(2025, 1, 1), 10)], FILMS_SCHEMA)
-    assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 1
-    assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 2
-    assert read_current(spark, table).where(F.col("film_id") == 1).count() == 1
-
-
-def _log(spark, table):
-    return spark.read.option("recursiveFileLookup", "true").json(f"{table}/_commits")
-
-
-def test_small_load_rewrites_only_its_bucket(spark):
-    table = fresh_dir(spark, "latest")
+def test_merging_leaves_the_table_before_as_it_was(spark):
+    folder = fresh_dir(spark, "latest")
     first = spark.createDataFrame([_crawl(i, T(2025, 1, 1), i) for i in range(1, 41)], FILMS_SCHEMA)
-    upsert_latest(spark, table, first, "film_id", newest_crawl_first(), buckets=8)
-    second = spark.createDataFrame([_crawl(7, T(2025, 3, 1), 700)], FILMS_SCHEMA)
-    upsert_latest(spark, table, second, "film_id", newest_crawl_first())
-    log = {r["version"]: {f["bucket"]: f["path"] for f in r["files"]} for r in _log(spark, table).collect()}
-    changed = [b for b in log[1] if log[1][b] != log[2][b]]
-    assert len(changed) == 1 and set(log[1]) == set(log[2])
-    current = read_current(spark, table)
-    assert current.count() == 40
-    assert current.where(F.col("film_id") == 7).first()["rating_count"] == 700
-
-
-def test_an_abandoned_attempt_does_not_block_the_next(spark):
-    table = fresh_dir(spark, "latest")
-    load = spark.createDataFrame([_crawl(1, T(2025, 1, 1), 10)], FILMS_SCHEMA)
-    upsert_latest(spark, table, load, "film_id", newest_crawl_first())
-    # Files of a version 2 that died before its log entry was written.
-    load.write.parquet(f"{table}/v000002-abandoned")
-    assert upsert_latest(spark, table, load, "film_id", newest_crawl_first()) == 2
-    assert read_current(spark, table).count() == 1
+    second = spark.createDataFrame([_crawl(7, T(2025, 3, 1), 700), _crawl(99, T(2025, 3, 1), 9)], FILMS_SCHEMA)
+    before = merge_film_loads([first], f"{folder}/before")
+    after = merge_film_loads([second], f"{folder}/after", before)
+    assert before.count() == 40 and before.where("film_id = 7").first()["rating_count"] == 7
+    assert after.count() == 41 and after.where("film_id = 7").first()["rating_count"] == 700
 
 
-def test_a_version_can_be_committed_only_once(spark):
-    from marquee.operators.upsert import _publish
-
-    path = f"{fresh_dir(spark, 'log')}/000001.json"
-    _publish(spark, path, '{"version": 1}')
-    with pytest.raises(Exception):
-        _publish(spark, path, '{"version": 1}')
+def test_an_empty_first_load_gives_an_empty_table(spark):
+    load = spark.createDataFrame([_crawl(1, T(2025, 1, 1), 10)], FILMS_SCHEMA)
+    folder = fresh_dir(spark, "latest")
+    empty = merge_film_loads([load.limit(0)], f"{folder}/empty")
+    assert empty.count() == 0 and empty.schema == load.schema
+    assert merge_film_loads([load], f"{folder}/filled", empty).count() == 1

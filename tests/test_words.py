@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -87,6 +88,19 @@ def test_approx_top_words_bounds(spark, data_root):
     assert must_have <= {w for w, _ in approx}
 
 
+@pytest.mark.parametrize("distinct, hot", [(30_000, 0), (30_000, 4), (7, 0), (0, 0)])
+def test_approx_top_words_of_a_flat_vocabulary(spark, distinct, hot):
+    words = spark.range(3 * distinct, numPartitions=4).select(F.format_string("w%d", F.col("id") % distinct).alias("text"))
+    if hot:
+        words = words.union(spark.range(hot * 900).select(F.format_string("hot%d", F.col("id") % hot).alias("text")))
+    exact = {r["word"]: r["word_count"] for r in word_count(words).collect()}
+    got = approx_top_words(words).collect()
+    assert len(got) == len({r["word"] for r in got}) == min(10, distinct)
+    assert {f"hot{i}" for i in range(hot)} <= {r["word"] for r in got}
+    for r in got:
+        assert exact[r["word"]] <= r["word_count"] <= exact[r["word"]] + 0.0005 * sum(exact.values())
+
+
 def test_approx_distinct_words_within_error(spark, data_root):
     comments = spark.read.parquet(str(data_root / "sf0.001" / "film_comments.parquet"))
     exact = word_count(comments).count()
