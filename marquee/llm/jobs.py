@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.collocations import collocations
 from marquee.llm.decontaminate import find_leaks
 from marquee.llm.html import extract_text
 from marquee.llm.language import identify_languages, learn_languages
@@ -19,6 +20,7 @@ from marquee.llm.packing import pack
 from marquee.llm.shards import write_shards
 from marquee.llm.simhash import near_duplicate_groups
 from marquee.llm.substrings import remove_repeated_passages
+from marquee.llm.suffixes import remove_repeated_strings
 from marquee.llm.tokens import count_tokens
 from marquee.sources.workspace import fresh_dir
 
@@ -68,6 +70,18 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(documents, _vocabulary("piece_bpe_32k.model")).drop("text")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut strings of 200 or more bytes that occur twice or more anywhere in ``documents``.
+
+    One row per document: its size in bytes, how many of them went and in how many runs, and the SHA-256 of
+    what is left.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_strings(documents, width=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``documents`` in random order as 40 shards and list what each shard holds.
 
@@ -102,6 +116,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.select("doc_id", "item_id", "similarity")
 
 
+def typical_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two to five words that cohere most in each language of ``documents``."""
+    return collocations(_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each of ``documents``, learned from the labels of three quarters of them.
 

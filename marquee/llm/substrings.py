@@ -17,14 +17,13 @@ shares is spread over many tasks, and each row is judged by its two neighbours a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.sorting import listed, neighbours, smallest, spread
 from marquee.llm.tables import beside_text, restored, row_key, save
 from marquee.llm.words import RollingHash, WordBatch, slices
 
@@ -87,16 +86,6 @@ def remove_repeated_passages(
     return cut.select(*restored(documents, text_col, new), *new)
 
 
-def _smallest(values: np.ndarray, span: int) -> np.ndarray:
-    """The minimum of every run of ``span`` values."""
-    have = 1
-    while have < span:
-        step = min(have, span - have)
-        values = np.minimum(values[:-step], values[step:])
-        have += step
-    return values
-
-
 def _find_paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """One row per path: edges in a row, in one document, that share an anchor."""
     anchor = min(anchor, window)
@@ -113,7 +102,7 @@ def _find_paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
         hashes = rolling.runs(runs, runs + anchor)
         # The place in the low half makes the leftmost of equal hashes the smallest.
         ranked = (hashes & ~low) | runs.astype(np.uint64)
-        chosen = (_smallest(ranked, window - anchor + 1) & low).astype(np.int64)
+        chosen = (smallest(ranked, window - anchor + 1) & low).astype(np.int64)
         at = np.flatnonzero(inside)
         if not len(at):
             continue
@@ -137,36 +126,13 @@ def _find_paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
         )
 
 
-def _neighbours(
-    batches: Iterator[pa.RecordBatch], columns: list[str]
-) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]], tuple[bool, bool]]]:
-    """Each batch of sorted rows with, per column, whether a row equals the one before and after it.
-
-    Neighbours are found across batches; the flags tell whether the batch opens or closes the task.
-    """
-    before, batch = None, None
-    for after in chain((b for b in batches if len(b)), [None]):
-        if batch is not None:
-            equal = []
-            for c in columns:
-                values = batch.column(c).to_numpy(zero_copy_only=False)
-                same = np.zeros(len(values) + 1, dtype=bool)
-                same[1:-1] = values[1:] == values[:-1]
-                same[0] = before is not None and before[c] == values[0]
-                same[-1] = after is not None and after.column(c)[0].as_py() == values[-1]
-                equal.append((same[:-1], same[1:]))
-            yield batch, equal, (before is None, after is None)
-            before = {c: batch.column(c)[len(batch) - 1].as_py() for c in columns}
-        batch = after
-
-
 def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the places whose path repeats, and those that stand for a path where the graph branches.
 
     The first and last place of each path are compared with the path beside it.  At the edge of a
     task, where the neighbour is out of sight, the place counts as branching.
     """
-    for batch, [anchor, path], (opens, closes) in _neighbours(batches, ["anchor", "path"]):
+    for batch, [anchor, path], (opens, closes) in neighbours(batches, ["anchor", "path"]):
         same_before, same_after = (a & p for a, p in zip(anchor, path))
         near_before, near_after = anchor[0].copy(), anchor[1].copy()
         near_before[0] |= opens
@@ -181,30 +147,17 @@ def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` for each start, as often as its count says."""
-    total = int(counts.sum())
-    ends = np.cumsum(counts)
-    return np.arange(total) - np.repeat(ends - counts - starts, counts)
-
-
-def _listed(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The row number of every item of a list column, and the items."""
-    lengths = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(column)), lengths), column.flatten()
-
-
 def _single_edges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The single edges of every branching path, with two hashes and their source coordinates."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        row, items = _listed(batch.column("places"))
+        row, items = listed(batch.column("places"))
         branching = items.field("branching").to_numpy(zero_copy_only=False)
         start = items.field("start").to_numpy()[branching].astype(np.int64)
         edges = items.field("edges").to_numpy()[branching].astype(np.int64)
         words = WordBatch(batch.column("text"))
         hashes = words.hashes()
         row = np.repeat(row[branching], edges)
-        at = _spread(start, edges)
+        at = spread(start, edges)
         first = at + words.first[row]
         yield pa.RecordBatch.from_arrays(
             [pa.array(RollingHash(hashes, seed).runs(first, first + window).view(np.int64)) for seed in (0, 1)]
@@ -216,7 +169,7 @@ def _single_edges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The coordinates of edges that occur at least twice."""
-    for batch, [edge, edge2], _ in _neighbours(batches, ["edge", "edge2"]):
+    for batch, [edge, edge2], _ in neighbours(batches, ["edge", "edge2"]):
         kept = pa.array(np.flatnonzero((edge[0] & edge2[0]) | (edge[1] & edge2[1])))
         yield batch.select(["doc", "text_hash", "start"]).take(kept)
 
@@ -224,9 +177,9 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Take the words covered by repeated edges out of each text."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        places, items = _listed(batch.column("places"))
+        places, items = listed(batch.column("places"))
         repeated = items.field("repeated").to_numpy(zero_copy_only=False)
-        singles, starts = _listed(batch.column("starts"))
+        singles, starts = listed(batch.column("starts"))
         row = np.concatenate([places[repeated], singles])
         start = np.concatenate([items.field("start").to_numpy()[repeated], starts.to_numpy()])
         length = np.concatenate(

@@ -20,6 +20,22 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most_rows else rows
 
 
+def join_crowded(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to ``lookup``, which has one row per ``key``, however unevenly ``rows`` use it.
+
+    Keys that hold more than a thousandth of all rows are dealt over several tasks, and their one row of
+    ``lookup`` is copied to each.  There are fewer than a thousand such keys, so their list is broadcast.
+    """
+    most = rows.count() // 1000 + 1
+    crowded = rows.groupBy(key).count().filter(F.col("count") > most)
+    crowded = F.broadcast(crowded.select(key, F.ceil(F.col("count") / most).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    part = F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+    spread = rows.join(crowded, key, "left").withColumn("_part", part).drop("_parts")
+    copies = lookup.join(crowded, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(copies.drop("_parts"), [key, "_part"], "left").drop("_part")
+
+
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """``doc`` and ``text_hash``, which name a document even where its id is null or repeats."""
     return [F.xxhash64(id_col, text_col).alias("doc"), F.hash(text_col).alias("text_hash")]

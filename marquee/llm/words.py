@@ -57,6 +57,16 @@ class RollingHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._shift[starts])
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column in a row, and where each text begins; null texts are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if bounds[-1] == bounds[0]:
+        return np.zeros(0, np.uint8), np.zeros(len(bounds), np.int64)
+    return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 class WordBatch:
     """The words of a batch of texts.
 
