@@ -10,7 +10,9 @@ Neighbouring strings with one anchor form a stretch of text, about one for seven
   suffixes smaller than their successors are sorted directly, all others follow from them by scanning the
   array bucket by bucket.  Neighbours in the array that share ``width`` bytes are repeats.
 * An anchor with a crowd of different stretches, such as a common line in varied surroundings, is not
-  gathered.  Spark sorts its suffixes by a hash of their first ``width`` bytes over all tasks.
+  gathered.  Its stretches are halved again and again, at equal distances from the anchor.  Spark sorts the
+  parts by the bytes that all strings in a part share: where these are unique, so are the strings, and equal
+  parts repeat as a whole.  Only parts with equal cores and different ends are divided further.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from marquee.llm.words import RollingHash, mix, text_bytes
 _STRETCHES = "anchor long, content long, doc long, text_hash int, start int, count int"
 _PLACES = "anchor long, doc long, text_hash int, start int, count int, state int"
 _PIECES = "anchor long, doc long, text_hash int, start int, piece binary"
-_STRINGS = "string long, string2 long, doc long, text_hash int, start int"
-_MATCHES = "border long, place long, doc long, text_hash int, start int"
+_PARTS = "core long, content long, doc long, text_hash int, start int, count int, reach int, piece binary"
+_MATCHES = "border long, place long, doc long, text_hash int, start int, count int"
 _REPEATS = "doc long, text_hash int, start int, count int"
 # What is known of a stretch: it occurs twice; it must be compared with others; it stands in a crowd.
 _REPEATED, _COMPARED, _CROWDED = 1, 2, 4
@@ -50,13 +52,14 @@ def remove_repeated_strings(
     A null text counts as empty.  Rows that repeat another row are places of their own, so both lose their
     bytes if long enough.  ``run`` is the length in bytes of the anchors, at most ``width``.
     """
+    run = min(run, width)
     spark, new = documents.sparkSession, ("n_bytes", "n_removed", "n_spans")
     keyed = documents.select(
         beside_text(documents, text_col, new), F.col(text_col).alias("text"), *row_key(id_col, text_col)
     )
     places = (
         keyed.select("doc", "text_hash", "text")
-        .mapInArrow(lambda batches: _find_stretches(batches, width, min(run, width)), _STRETCHES)
+        .mapInArrow(lambda batches: _find_stretches(batches, width, run), _STRETCHES)
         .repartitionByRange("anchor", "content", "doc", "start")
         .sortWithinPartitions("anchor", "content")
         .mapInArrow(_compare_stretches, _PLACES)
@@ -81,16 +84,26 @@ def remove_repeated_strings(
         .sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _compare_suffixes(batches, width), _REPEATS)
     )
+    crowded = texts_with(_CROWDED).mapInArrow(lambda batches: _cut_pieces(batches, width), _PIECES)
+    reaches = [4**k for k in range(10) if 4**k <= width - run] or [1]
+    for reach in reversed(reaches):
+        first = reach == reaches[-1]
+
+        def divide(batches: Iterator[pa.RecordBatch], reach: int = reach, first: bool = first) -> Iterator[pa.RecordBatch]:
+            parts = _find_anchors(batches, width, run) if first else _compare_parts(batches)
+            return _divide(parts, width, reach)
+
+        crowded = (
+            crowded.mapInArrow(divide, _PARTS)
+            .repartitionByRange("core", "content", "doc", "start")
+            .sortWithinPartitions("core", "content")
+        )
     crowded = (
-        texts_with(_CROWDED)
-        .mapInArrow(lambda batches: _hash_strings(batches, width), _STRINGS)
-        .repartitionByRange("string", "string2", "doc", "start")
-        .sortWithinPartitions("string", "string2")
-        .mapInArrow(_compare_strings, _MATCHES)
+        crowded.mapInArrow(_compare_strings, _MATCHES)
         # Equal strings that only the border between two tasks parts meet here.
         .withColumn("met", F.count("*").over(Window.partitionBy("border", "place")))
         .filter("border is null or met > 1")
-        .select("doc", "text_hash", "start", F.lit(1).alias("count"))
+        .select("doc", "text_hash", "start", "count")
     )
     repeats = (
         gathered.unionByName(crowded)
@@ -337,41 +350,93 @@ def suffix_array(text: np.ndarray, width: int) -> np.ndarray:
     return array
 
 
-def _hash_strings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Two hashes of every string in crowded stretches, with its source coordinates."""
-    for pieces in _cut_pieces(batches, width):
-        data, bounds = text_bytes(pieces.column("piece"))
-        count = np.diff(bounds) - width + 1
-        first = spread(bounds[:-1], count)
-        row = np.repeat(np.arange(len(count)), count)
-        values = _BYTE_VALUES[data]
+def _find_anchors(batches: Iterator[pa.RecordBatch], width: int, run: int) -> Iterator[pa.RecordBatch]:
+    """The pieces with ``reach``, how far before its anchor a piece begins."""
+    for batch in batches:
+        data, bounds = text_bytes(batch.column("piece"))
+        sizes = np.diff(bounds) - run + 1
+        at = spread(bounds[:-1], sizes)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        here = RollingHash(_BYTE_VALUES[data]).runs(at, at + run) == batch.column("anchor").to_numpy().view(np.uint64)[row]
+        # The leftmost run with the anchor's hash is the anchor.
+        _, first = np.unique(row[here], return_index=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(RollingHash(values, seed).runs(first, first + width).view(np.int64)) for seed in (0, 1)]
-            + [pieces.column(c).take(pa.array(row)) for c in ("doc", "text_hash")]
-            + [pa.array((pieces.column("start").to_numpy()[row] + first - bounds[row]).astype(np.int32))],
-            names=["string", "string2", "doc", "text_hash", "start"],
+            [batch.column(c) for c in ("doc", "text_hash", "start")]
+            + [pa.array((np.diff(bounds) - width + 1).astype(np.int32))]
+            + [pa.array((at[here][first] - bounds[:-1]).astype(np.int32)), batch.column("piece")],
+            names=["doc", "text_hash", "start", "count", "reach", "piece"],
         )
 
 
+def _divide(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Divide pieces where the distance of their strings from the anchor passes a multiple of ``reach``.
+
+    ``core`` hashes the bytes that all strings of a part share, ``content`` those of all its strings.  Rows
+    without a piece are settled; they pass under a key of their own.
+    """
+    for batch in batches:
+        data, bounds = text_bytes(batch.column("piece"))
+        start, count, before = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "count", "reach"))
+        settled = np.asarray(batch.column("piece").is_null())
+        parts = np.where(settled, 1, before // reach - (before - count + 1) // reach + 1)
+        row = np.repeat(np.arange(len(batch)), parts)
+        level = before[row] // reach - spread(np.zeros(len(parts), np.int64), parts)
+        high = np.minimum(before[row], level * reach + reach - 1)
+        low = np.maximum((before - count + 1)[row], level * reach)
+        pending = ~settled[row]
+        high, low = np.where(pending, high, before[row]), np.where(pending, low, (before - count + 1)[row])
+        begin = bounds[row] + before[row] - high
+        end = np.where(pending, begin + high - low + width, begin)
+        core = np.where(pending, bounds[row] + before[row] - level * reach, begin)
+        rolling = RollingHash(_BYTE_VALUES[data])
+        own = mix(batch.column("doc").to_numpy().view(np.uint64)[row] + start[row].astype(np.uint64))
+        keys = [rolling.runs(core, np.where(pending, core + width - reach + 1, core)), rolling.runs(begin, end)]
+        offsets = pa.py_buffer(np.append(0, np.cumsum(end - begin)).astype(np.int32))
+        pieces = pa.BinaryArray.from_buffers(
+            pa.binary(), len(row), [pa.array(pending).buffers()[1], offsets, pa.py_buffer(data[spread(begin, end - begin)])]
+        )
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.where(pending, key, own).view(np.int64)) for key in keys]
+            + [batch.column(c).take(pa.array(row)) for c in ("doc", "text_hash")]
+            + [pa.array(v.astype(np.int32)) for v in (start[row] + before[row] - high, high - low + 1, high)]
+            + [pieces],
+            names=["core", "content", "doc", "text_hash", "start", "count", "reach", "piece"],
+        )
+
+
+def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle the parts that repeat as a whole, and keep one or two of each kind beside another kind."""
+    names = ["doc", "text_hash", "start", "count", "reach"]
+    for batch, [core, content], (opens, closes) in neighbours(batches, ["core", "content"]):
+        same_before, same_after = (a & c for a, c in zip(core, content))
+        near_before, near_after = core[0].copy(), core[1].copy()
+        near_before[0] |= opens
+        near_after[-1] |= closes
+        settled = np.asarray(batch.column("piece").is_null())
+        compared = ((near_before & ~same_before) | (near_after & ~same_after)) & ~settled
+        whole = pa.array(np.flatnonzero(settled | same_before | same_after))
+        yield batch.select(names).take(whole).append_column("piece", pa.nulls(len(whole), pa.binary()))
+        yield batch.select([*names, "piece"]).take(pa.array(np.flatnonzero(compared)))
+
+
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The coordinates of strings that occur at least twice, and those at the task's borders once more.
 
-    The latter carry their hashes in ``border`` and ``place``, to be compared with the task beside this one.
+    The latter carry their hash in ``border``, to be compared with the task beside this one.
     """
-    for batch, [one, two], (opens, closes) in neighbours(batches, ["string", "string2"]):
-        kept = np.flatnonzero((one[0] & two[0]) | (one[1] & two[1]))
+    names = ["doc", "text_hash", "start", "count"]
+    for batch, [core, content], (opens, closes) in neighbours(batches, ["core", "content"]):
+        settled = np.asarray(batch.column("piece").is_null())
+        kept = np.flatnonzero(settled | (core[0] & content[0]) | (core[1] & content[1]))
         edges = np.unique([0] * opens + [len(batch) - 1] * closes).astype(np.int64)
-        coordinates = batch.select(["doc", "text_hash", "start"])
-        for rows, border in ((kept, False), (edges, True)):
-            rows = pa.array(rows)
+        for rows, border in ((kept, False), (edges[~settled[edges]], True)):
+            rows = pa.array(rows, pa.int64())
             keys = (
-                [batch.column(c).take(rows) for c in ("string", "string2")]
+                [batch.column(c).take(rows) for c in ("core", "content")]
                 if border
                 else [pa.nulls(len(rows), pa.int64()), batch.column("doc").take(rows)]
             )
-            yield pa.RecordBatch.from_arrays(
-                keys + coordinates.take(rows).columns, names=["border", "place", "doc", "text_hash", "start"]
-            )
+            yield pa.RecordBatch.from_arrays(keys + batch.select(names).take(rows).columns, names=["border", "place", *names])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
