@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.tables import save
+from marquee.llm.tables import join_crowded, save
 
 _CELL = 8192
 _ROWS = 65536
@@ -77,10 +77,11 @@ def near_duplicate_groups(
     named = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root")
     )
+    named = save(spark, named, "rooted-fingerprints")
     names = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return prints.join(named.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        id_col, "fingerprint", "component_id"
-    )
+    # One component may hold a third of all fingerprints, and one fingerprint a third of all documents.
+    components = join_crowded(named.select("fingerprint", "root"), names, "root").select("fingerprint", "component_id")
+    return join_crowded(prints, components, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -44,7 +44,9 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
 def beside_text(documents: DataFrame, text_col: str, replaced: tuple[str, ...] = ()) -> Column:
     """``row``: all columns but the text and those to be replaced, so that the text travels only once."""
     others = [c for c in documents.columns if c != text_col and c not in replaced]
-    return F.struct(F.lit(True).alias("_row"), *others).alias("row")
+    # The struct needs a field even if no column is left; a name longer than all others clashes with none.
+    filler = "_" * (max(map(len, others), default=0) + 1)
+    return F.struct(F.lit(True).alias(filler), *others).alias("row")
 
 
 def restored(documents: DataFrame, text_col: str, replaced: tuple[str, ...] = ()) -> list[Column]:

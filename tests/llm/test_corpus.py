@@ -21,8 +21,8 @@ from marquee.llm.substrings import remove_repeated_passages
 from marquee.llm.tokens import PrefixScores, count_tokens, read_pieces
 from marquee.sources.workspace import fresh_dir
 
-# "row", "doc", "shard" and "score" clash with names the operators use themselves.
-SCHEMA = "doc_id long, text string, row int, doc string, shard int, score double, n_words int"
+# "row", "doc", "shard", "score" and "_row" clash with names the operators use themselves.
+SCHEMA = "doc_id long, text string, row int, doc string, shard int, score double, n_words int, _row int"
 
 
 def vocabulary(name):
@@ -49,9 +49,9 @@ def odd_documents(spark):
         " ".join(words(80, 6)),
         " ".join(words(80, 6)),
     ]
-    rows = [(i, t, i, "x", 1, 0.5, 3) for i, t in enumerate(texts)]
+    rows = [(i, t, i, "x", 1, 0.5, 3, 2) for i, t in enumerate(texts)]
     # A repeated row, and rows without an id.
-    rows += [rows[-1], (None, texts[5], 0, None, None, None, None), (None, None, None, None, None, None, None)]
+    rows += [rows[-1], (None, texts[5], 0, *[None] * 5), (None,) * 8]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
