@@ -1,15 +1,15 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that the one before kept, and but for
-the last returns the columns it was given.  ``run`` writes every stage's result as Parquet and reads it
-back for the next.
+the last returns the columns it was given, whatever they are called.  ``run`` writes every stage's result as
+Parquet and reads it back for the next.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import drop_contaminated
@@ -20,6 +20,16 @@ from marquee.llm.substrings import remove_repeated_passages
 from marquee.llm.tables import save
 
 
+def _set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage works on, and all others in ``others``, where no operator replaces them."""
+    return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used)).alias("others"))
+
+
+def _put_back(rows: DataFrame, docs: DataFrame, **found: Column) -> DataFrame:
+    """The columns of ``docs`` again, with those in ``found`` as given there."""
+    return rows.select(*(found.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognizable language and fill in missing language labels.
 
@@ -29,8 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = learn_languages(docs)
     if not model.labels:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_languages(_set_apart(docs, "text"), model).filter(F.col("lang_pred") != UNKNOWN)
+    return _put_back(found, docs, text=F.col("text"), lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +50,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 or more words that occur elsewhere; the documents themselves stay."""
-    cut = remove_repeated_passages(docs, window=35)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = remove_repeated_passages(_set_apart(docs, "doc_id", "text"), window=35)
+    new = {c: F.col(c) for c in ("doc_id", "text")}
+    return _put_back(cut, docs, n_chars=F.length("text").cast("long"), **new)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
