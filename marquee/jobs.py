@@ -9,8 +9,10 @@ of another catalog) and ``film_comments`` (user comments).  Jobs that write inte
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, profiling, words
+from marquee.plans import bursts, discovery, history
 from marquee.plans import catalog as cat
 from marquee.plans import comments as com
 from marquee.plans import export as exp
@@ -113,6 +115,11 @@ def genre_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     return cat.genre_share_by_decade(_clean(spark, folder))
 
 
+def catalog_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, mean rating and votes for all combinations of country, decade and main genre, with subtotals."""
+    return cat.catalog_totals(_clean(spark, folder))
+
+
 def country_decade_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Film count and mean rating per producing country and decade."""
     return cat.country_decade_stats(_clean(spark, folder))
@@ -222,6 +229,20 @@ def top_rated_latest(spark: SparkSession, folder: str) -> DataFrame:
     return lat.top_rated_latest(_films(spark, folder))
 
 
+def film_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each film's crawled values stayed the same.
+
+    The catalog is loaded in two halves, the later crawls first, so old crawls are fitted in.  Crawls and
+    periods are both written as tables.
+    """
+    films, work = _films(spark, folder), fresh_dir(spark, "film-history")
+    late = F.pmod(F.unix_micros("crawled_at"), F.lit(2)) == 1
+    crawls = history.merge_crawls([films.where(late), films.where(~late)], f"{work}/crawls")
+    periods = history.film_periods(crawls)
+    periods.write.parquet(f"{work}/periods")
+    return spark.read.schema(periods.schema).parquet(f"{work}/periods")
+
+
 def crawl_vote_growth(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each re-crawled film gains votes, and how its rating moved."""
     return lat.crawl_vote_growth(_films(spark, folder))
@@ -331,6 +352,24 @@ def genre_comment_words(spark: SparkSession, folder: str) -> DataFrame:
     return com.genre_comment_words(_comments(spark, folder), _films(spark, folder))
 
 
+def comment_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """When many people wrote about a film in quick succession: runs of comments at most six hours apart."""
+    return bursts.comment_bursts(_comments(spark, folder))
+
+
+def comments_with_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each comment with the votes its film had when it was written."""
+    return history.comments_with_votes(_comments(spark, folder), _films(spark, folder))
+
+
+def discovered_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of Chinese comments, found by how their characters hold together and what surrounds them."""
+    counts = discovery.string_counts(_comments(spark, folder), discovery.LONGEST_WORD + 1)
+    path = fresh_dir(spark, "string-counts")
+    counts.write.parquet(path)
+    return discovery.discovered_words(_comments(spark, folder), spark.read.schema(counts.schema).parquet(path))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_distinct_words(_comments(spark, folder), "text", DISTINCT_WORDS_SKETCH_RSD)
 

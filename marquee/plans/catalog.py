@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.buckets import decade_floor, decade_label, decade_trunc
-from marquee.functions.numeric import nan_to_null, trunc_int
+from marquee.functions.numeric import nan_to_null, rounded_mean, trunc_int
 from marquee.functions.text import first_item, non_empty
 from marquee.operators.cleaning import drop_missing, impute_mean
 from marquee.operators.grouping import group_stats
@@ -270,6 +270,38 @@ def country_decade_stats(clean: DataFrame) -> DataFrame:
     return _rating_stats(films.where(F.col("decade").isNotNull()), [F.col("country"), F.col("decade")])
 
 
+def catalog_totals(clean: DataFrame) -> DataFrame:
+    """Film count, mean rating and votes per country, decade and main genre, on all levels up to the total.
+
+    NULL stands for all countries, decades or genres.  A film of several countries counts once for each and
+    once for all of them, so countries are listed together with NULL and the other levels are grouping sets.
+    Films that lack a value count only where that column is NULL.
+    """
+    countries = F.array_remove(F.array_distinct(F.split(F.coalesce("country", F.lit("")), " / ")), "")
+    films = clean.select(
+        "rating_score",
+        "rating_count",
+        decade_trunc("year").alias("decade"),
+        first_item("genres").alias("main_genre"),
+        F.explode(F.array_append(countries, F.lit(None))).alias("country"),
+    )
+    country, decade, genre = (F.col(c) for c in ("country", "decade", "main_genre"))
+    levels = [[country], [country, decade], [country, genre], [country, decade, genre]]
+    return (
+        films.groupingSets(levels, country, decade, genre)
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            rounded_mean("rating_score", 2).alias("avg_rating"),
+            F.sum("rating_count").alias("vote_total"),
+            F.grouping("decade").alias("all_decades"),
+            F.grouping("main_genre").alias("all_genres"),
+        )
+        .where((F.col("all_decades") == 1) | decade.isNotNull())
+        .where((F.col("all_genres") == 1) | non_empty("main_genre"))
+        .drop("all_decades", "all_genres")
+    )
+
+
 def decade_buckets(clean: DataFrame) -> DataFrame:
     """Each row's decade by flooring (bigint), by truncation (int) and as a text label."""
     return clean.select(
@@ -513,4 +545,14 @@ FROM clean"""
 
 PREVIEW_ROWS_SQL = "SELECT * FROM films ORDER BY film_id, crawled_at LIMIT 5"
 
+CATALOG_TOTALS_SQL = f"""WITH {_CLEAN}, films_by_country AS (
+    SELECT {_TRUNC_DECADE} AS decade, split_part(genres, '/', 1) AS main_genre, rating_count, {_R}, UNNEST(list_append(
+        COALESCE(list_distinct(list_filter(string_split(country, ' / '), lambda c: c <> '')), []), NULL)) AS country
+    FROM clean)
+SELECT country, decade, main_genre, COUNT(*) AS movie_count, {_AVG_RATING} AS avg_rating,
+       CAST(SUM(rating_count) AS BIGINT) AS vote_total
+FROM films_by_country
+GROUP BY GROUPING SETS ((country), (country, decade), (country, main_genre), (country, decade, main_genre))
+HAVING (GROUPING(decade) = 1 OR decade IS NOT NULL) AND (GROUPING(main_genre) = 1 OR main_genre <> '')"""
+
 SQL_OVER_VIEW_SQL = DECADE_TREND_SQL
