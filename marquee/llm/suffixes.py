@@ -17,27 +17,30 @@ Neighbouring strings with one anchor form a stretch of text, about one for seven
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.sorting import listed, neighbours, smallest, spread
 from marquee.llm.tables import beside_text, restored, row_key, save
-from marquee.llm.words import RollingHash, mix, text_bytes
+from marquee.llm.words import RollingHash, mix, slices, text_bytes
 
 _STRETCHES = "anchor long, content long, doc long, text_hash int, start int, count int"
 _PLACES = "anchor long, doc long, text_hash int, start int, count int, state int"
 _PIECES = "anchor long, doc long, text_hash int, start int, piece binary"
+_ANCHORED = "doc long, text_hash int, start int, count int, reach int, piece binary"
 _PARTS = "core long, content long, doc long, text_hash int, start int, count int, reach int, piece binary"
 _MATCHES = "border long, place long, doc long, text_hash int, start int, count int"
 _REPEATS = "doc long, text_hash int, start int, count int"
 # What is known of a stretch: it occurs twice; it must be compared with others; it stands in a crowd.
 _REPEATED, _COMPARED, _CROWDED = 1, 2, 4
 _CROWD = 256
-_CHUNK = 1 << 20
+_CHUNK = 1 << 19
+_PORTION = 1 << 19
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -84,29 +87,22 @@ def remove_repeated_strings(
         .sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _compare_suffixes(batches, width), _REPEATS)
     )
-    crowded = texts_with(_CROWDED).mapInArrow(lambda batches: _cut_pieces(batches, width), _PIECES)
-    reaches = [4**k for k in range(10) if 4**k <= width - run] or [1]
-    for reach in reversed(reaches):
-        first = reach == reaches[-1]
-
-        def divide(batches: Iterator[pa.RecordBatch], reach: int = reach, first: bool = first) -> Iterator[pa.RecordBatch]:
-            parts = _find_anchors(batches, width, run) if first else _compare_parts(batches)
-            return _divide(parts, width, reach)
-
-        crowded = (
-            crowded.mapInArrow(divide, _PARTS)
-            .repartitionByRange("core", "content", "doc", "start")
-            .sortWithinPartitions("core", "content")
-        )
-    crowded = (
-        crowded.mapInArrow(_compare_strings, _MATCHES)
+    crowded, read = texts_with(_CROWDED), lambda batches: _find_anchors(_cut_pieces(batches, width), width, run)
+    for reach in reversed([4**k for k in range(1, 10) if 4**k <= width - run]):
+        parts = _by_content(crowded, read, width, reach).mapInArrow(_compare_parts, _ANCHORED)
+        parts = save(spark, parts, "divided-stretches")
+        gathered = gathered.unionByName(parts.filter("piece is null").select(*gathered.columns))
+        crowded, read = parts.filter("piece is not null"), iter
+    single = (
+        _by_content(crowded, read, width, 1)
+        .mapInArrow(_compare_strings, _MATCHES)
         # Equal strings that only the border between two tasks parts meet here.
         .withColumn("met", F.count("*").over(Window.partitionBy("border", "place")))
         .filter("border is null or met > 1")
-        .select("doc", "text_hash", "start", "count")
+        .select(*gathered.columns)
     )
     repeats = (
-        gathered.unionByName(crowded)
+        gathered.unionByName(single)
         .groupBy("doc", "text_hash")
         .agg(F.collect_set(F.struct("start", "count")).alias("repeats"))
     )
@@ -200,7 +196,7 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The bytes of each stretch that must be compared with others."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "text")):
         data, bounds = text_bytes(batch.column("text"))
         row, items = listed(batch.column("places"))
         start, count = (items.field(c).to_numpy().astype(np.int64) for c in ("start", "count"))
@@ -219,16 +215,19 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The sorted pieces again, so that no anchor is divided between two tables."""
+    """The sorted pieces in tables of about ``_PORTION`` bytes, with no anchor divided between two."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
         anchor = held.column("anchor").to_numpy()
-        last = np.searchsorted(anchor, anchor[-1]) if len(anchor) else 0
-        if last and held.nbytes > _CHUNK:
-            yield held.slice(0, last)
-            held = held.slice(last)
+        heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
+        sizes = pc.binary_length(held.column("piece")).to_numpy().astype(np.int64)
+        portion = (np.cumsum(sizes) - sizes)[heads] // _PORTION
+        cuts = [0, *heads[1:][np.diff(portion) > 0].tolist()]
+        for a, b in zip(cuts, cuts[1:]):
+            yield held.slice(a, b - a)
+        held = held.slice(cuts[-1])
     if held is not None and len(held):
         yield held
 
@@ -368,35 +367,39 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], width: int, run: int) -> It
         )
 
 
+def _by_content(rows: DataFrame, read: Callable, width: int, reach: int) -> DataFrame:
+    """The pieces that ``read`` finds in the batches of ``rows``, divided by ``reach``, equal ones side by side.
+
+    They are written first, since Spark reads them twice, to find the borders of the ranges and to sort them.
+    """
+    parts = rows.mapInArrow(lambda batches: _divide(read(batches), width, reach), _PARTS)
+    parts = save(rows.sparkSession, parts, "parts")
+    return parts.repartitionByRange("core", "content", "doc", "start").sortWithinPartitions("core", "content")
+
+
 def _divide(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterator[pa.RecordBatch]:
     """Divide pieces where the distance of their strings from the anchor passes a multiple of ``reach``.
 
-    ``core`` hashes the bytes that all strings of a part share, ``content`` those of all its strings.  Rows
-    without a piece are settled; they pass under a key of their own.
+    ``core`` hashes the bytes that all strings of a part share, ``content`` those of all its strings.
     """
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "piece", _PORTION)):
         data, bounds = text_bytes(batch.column("piece"))
         start, count, before = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "count", "reach"))
-        settled = np.asarray(batch.column("piece").is_null())
-        parts = np.where(settled, 1, before // reach - (before - count + 1) // reach + 1)
+        parts = before // reach - (before - count + 1) // reach + 1
         row = np.repeat(np.arange(len(batch)), parts)
         level = before[row] // reach - spread(np.zeros(len(parts), np.int64), parts)
         high = np.minimum(before[row], level * reach + reach - 1)
         low = np.maximum((before - count + 1)[row], level * reach)
-        pending = ~settled[row]
-        high, low = np.where(pending, high, before[row]), np.where(pending, low, (before - count + 1)[row])
         begin = bounds[row] + before[row] - high
-        end = np.where(pending, begin + high - low + width, begin)
-        core = np.where(pending, bounds[row] + before[row] - level * reach, begin)
+        end = begin + high - low + width
+        core = bounds[row] + before[row] - level * reach
         rolling = RollingHash(_BYTE_VALUES[data])
-        own = mix(batch.column("doc").to_numpy().view(np.uint64)[row] + start[row].astype(np.uint64))
-        keys = [rolling.runs(core, np.where(pending, core + width - reach + 1, core)), rolling.runs(begin, end)]
         offsets = pa.py_buffer(np.append(0, np.cumsum(end - begin)).astype(np.int32))
         pieces = pa.BinaryArray.from_buffers(
-            pa.binary(), len(row), [pa.array(pending).buffers()[1], offsets, pa.py_buffer(data[spread(begin, end - begin)])]
+            pa.binary(), len(row), [None, offsets, pa.py_buffer(data[spread(begin, end - begin)])]
         )
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(pending, key, own).view(np.int64)) for key in keys]
+            [pa.array(rolling.runs(core, core + width - reach + 1).view(np.int64)), pa.array(rolling.runs(begin, end).view(np.int64))]
             + [batch.column(c).take(pa.array(row)) for c in ("doc", "text_hash")]
             + [pa.array(v.astype(np.int32)) for v in (start[row] + before[row] - high, high - low + 1, high)]
             + [pieces],
@@ -405,18 +408,17 @@ def _divide(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterat
 
 
 def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle the parts that repeat as a whole, and keep one or two of each kind beside another kind."""
+    """The parts that repeat as a whole, without their bytes, and one or two of each kind beside another kind."""
     names = ["doc", "text_hash", "start", "count", "reach"]
     for batch, [core, content], (opens, closes) in neighbours(batches, ["core", "content"]):
         same_before, same_after = (a & c for a, c in zip(core, content))
         near_before, near_after = core[0].copy(), core[1].copy()
         near_before[0] |= opens
         near_after[-1] |= closes
-        settled = np.asarray(batch.column("piece").is_null())
-        compared = ((near_before & ~same_before) | (near_after & ~same_after)) & ~settled
-        whole = pa.array(np.flatnonzero(settled | same_before | same_after))
+        whole = pa.array(np.flatnonzero(same_before | same_after))
         yield batch.select(names).take(whole).append_column("piece", pa.nulls(len(whole), pa.binary()))
-        yield batch.select([*names, "piece"]).take(pa.array(np.flatnonzero(compared)))
+        compared = np.flatnonzero((near_before & ~same_before) | (near_after & ~same_after))
+        yield batch.select([*names, "piece"]).take(pa.array(compared))
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -426,29 +428,25 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """
     names = ["doc", "text_hash", "start", "count"]
     for batch, [core, content], (opens, closes) in neighbours(batches, ["core", "content"]):
-        settled = np.asarray(batch.column("piece").is_null())
-        kept = np.flatnonzero(settled | (core[0] & content[0]) | (core[1] & content[1]))
-        edges = np.unique([0] * opens + [len(batch) - 1] * closes).astype(np.int64)
-        for rows, border in ((kept, False), (edges[~settled[edges]], True)):
-            rows = pa.array(rows, pa.int64())
-            keys = (
-                [batch.column(c).take(rows) for c in ("core", "content")]
-                if border
-                else [pa.nulls(len(rows), pa.int64()), batch.column("doc").take(rows)]
-            )
+        kept = pa.array(np.flatnonzero((core[0] & content[0]) | (core[1] & content[1])))
+        edges = pa.array(np.unique([0] * opens + [len(batch) - 1] * closes).astype(np.int64))
+        for rows, keys in (
+            (kept, [pa.nulls(len(kept), pa.int64()), batch.column("doc").take(kept)]),
+            (edges, [batch.column(c).take(edges) for c in ("core", "content")]),
+        ):
             yield pa.RecordBatch.from_arrays(keys + batch.select(names).take(rows).columns, names=["border", "place", *names])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Take the bytes covered by repeated strings out of each text."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "text")):
         data, bounds = text_bytes(batch.column("text"))
         row, items = listed(batch.column("spans"))
         start = items.field("start").to_numpy() + bounds[row]
         depth = np.zeros(len(data) + 1, dtype=np.int32)
         np.add.at(depth, start, 1)
         np.add.at(depth, start + items.field("count").to_numpy() + width - 1, -1)
-        gone = np.cumsum(depth[:-1]) > 0
+        gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         first = bounds[:-1][bounds[:-1] < len(data)]
