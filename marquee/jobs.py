@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, folder)``, where ``folder`` holds the tables as
 ``<folder>/<name>.parquet``: ``films`` (the scraped catalog), ``film_text`` (an all-text export
-of another catalog) and ``film_comments`` (user comments).  Jobs that write intermediate files
+of another catalog), ``film_comments`` (user comments) and ``film_ratings`` (stars given by users).  Jobs that write intermediate files
 (tables, stream checkpoints) put them in a new folder under the shared work folder named by ``spark.checkpoint.dir``.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, profiling, words
-from marquee.plans import bursts, discovery, history
+from marquee.plans import bursts, combinations, discovery, history, matches, quartiles, similar, users
 from marquee.plans import catalog as cat
 from marquee.plans import comments as com
 from marquee.plans import export as exp
@@ -370,6 +370,36 @@ def discovered_words(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.discovered_words(_comments(spark, folder), spark.read.schema(counts.schema).parquet(path))
 
 
+def title_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Films and entries of the second catalog whose titles are equal or differ slightly."""
+    return matches.title_matches(_films(spark, folder), _export(spark, folder))
+
+
+def genre_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres that share more films than chance would have it, in sets of any size."""
+    return combinations.genre_combinations(_films(spark, folder))
+
+
+def genre_vote_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of votes per main genre, the catalog arriving in four loads by the quarter of its crawls."""
+    films, work = _films(spark, folder), fresh_dir(spark, "vote-sketches")
+    loads = [films.where(F.quarter("crawled_at") == quarter) for quarter in range(1, 5)]
+    return quartiles.vote_quartiles(quartiles.add_votes(loads, work))
+
+
+def films_with_similar_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of films that people describe in similar words."""
+    vectors = similar.word_vectors(_comments(spark, folder))
+    path = fresh_dir(spark, "word-vectors")
+    vectors.write.parquet(path)
+    return similar.films_with_similar_comments(spark.read.schema(vectors.schema).parquet(path))
+
+
+def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How active each user is, and what they like."""
+    return users.user_activity(read_table(spark, folder, "film_ratings"), _films(spark, folder))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_distinct_words(_comments(spark, folder), "text", DISTINCT_WORDS_SKETCH_RSD)
 
@@ -417,3 +447,12 @@ def streaming_top_words(spark: SparkSession, folder: str) -> DataFrame:
         )
     return out
 
+
+def streaming_daily_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per film and day over a stream of the comment table, resumed once after a stop."""
+    work = fresh_dir(spark, "daily-comments")
+    for _ in range(2):
+        out = streams.run_daily_comments(
+            spark, _comment_source(folder), f"{work}/days", f"{work}/checkpoint"
+        )
+    return out

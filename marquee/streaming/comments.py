@@ -14,6 +14,8 @@ attempt instead of adding to it.
 * :func:`run_word_count` keeps running word counts and writes the counts changed by each batch.
 * :func:`run_top_words` keeps the same counts and writes the current top words after each batch,
   looking only at the words each batch changed.
+* :func:`run_daily_comments` counts comments per film and day.  It accepts that very late comments
+  may be lost, and in return forgets comment ids once only such comments could repeat them.
 """
 
 from __future__ import annotations
@@ -124,41 +126,112 @@ def run_word_count(
     return read_word_counts(spark, output)
 
 
-def _folders(spark: SparkSession, path: str) -> DataFrame | None:
+_WORD_COUNTS = "word string, word_count bigint"
+_DAILY_COMMENTS = "film_id bigint, comment_date date, comment_count bigint"
+
+
+def _folders(spark: SparkSession, path: str, columns: str) -> DataFrame | None:
     try:
-        return spark.read.schema("word string, word_count bigint, batch int").parquet(path)
+        return spark.read.schema(f"{columns}, batch int").parquet(path)
     except AnalysisException:
         return None
 
 
-def _word_counts_up_to(spark: SparkSession, output: str, last_batch: int) -> DataFrame:
-    """The counts after batch ``last_batch``: newest snapshot at or before it plus later changes."""
+def _written_up_to(spark: SparkSession, output: str, last_batch: int, columns: str) -> DataFrame:
+    """The rows after batch ``last_batch``: newest snapshot at or before it plus later changes."""
     parts = []
-    snapshots = _folders(spark, f"{output}/snapshots")
+    snapshots = _folders(spark, f"{output}/snapshots", columns)
     since = -1
     if snapshots is not None:
         newest = snapshots.where(F.col("batch") <= last_batch).agg(F.max("batch")).first()[0]
         if newest is not None:
             since = newest
             parts.append(snapshots.where(F.col("batch") == F.lit(newest)))
-    changes = _folders(spark, f"{output}/changes")
+    changes = _folders(spark, f"{output}/changes", columns)
     if changes is not None:
         parts.append(changes.where((F.col("batch") > since) & (F.col("batch") <= last_batch)))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
+    return rows.drop("batch")
+
+
+def _last_batch(spark: SparkSession, output: str, columns: str) -> int | None:
+    changes = _folders(spark, f"{output}/changes", columns)
+    return changes.agg(F.max("batch")).first()[0] if changes is not None else None
+
+
+def _word_counts_up_to(spark: SparkSession, output: str, last_batch: int) -> DataFrame:
+    rows = _written_up_to(spark, output, last_batch, _WORD_COUNTS)
     return rows.groupBy("word").agg(F.max("word_count").alias("word_count"))
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current count of every word written by :func:`run_word_count`."""
-    changes = _folders(spark, f"{output}/changes")
-    last = changes.agg(F.max("batch")).first()[0] if changes is not None else None
+    last = _last_batch(spark, output, _WORD_COUNTS)
     if last is None:
-        return spark.createDataFrame([], "word string, word_count bigint")
+        return spark.createDataFrame([], _WORD_COUNTS)
     return _word_counts_up_to(spark, output, last)
 
 
+def timely_unique_comments(stream: DataFrame, late_days: int) -> DataFrame:
+    """Each ``comment_id`` once, with state for the last ``late_days`` days of comments only.
+
+    Copies of a comment share ``posted_at``.  Once the stream is more than ``late_days`` days past that
+    time, the id is forgotten and further copies are dropped as too late.
+    """
+    # Spark also drops rows that are late by exactly the delay; the further second keeps those.
+    timely = stream.withWatermark("posted_at", f"{late_days} days 1 second")
+    return timely.dropDuplicates(["comment_id", "posted_at"])
+
+
+def run_daily_comments(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    late_days: int = 30,
+    files_per_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> DataFrame:
+    """Process every comment file now in ``source``; return comments per film and UTC day.
+
+    A comment counts once, however often it is delivered, and those without a film do not count.  One that
+    first arrives more than ``late_days`` days behind the newest comment before it may be left out.
+
+    Each batch writes the counts it adds into ``<output>/changes``, in a folder named for the batch, so
+    the newest days can be read at once and no day is held in the stream's state.  Every
+    ``snapshot_every`` batches the sums so far are written to ``<output>/snapshots``, so a reader adds at most
+    that many later changes to the newest snapshot.  A replayed batch rewrites its own folders.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).cast("int"))
+
+    def write_changes(comments: DataFrame, batch_id: int) -> None:
+        added = comments.groupBy("film_id", day.alias("comment_date")).agg(F.count("*").alias("comment_count"))
+        added.write.mode("overwrite").parquet(_batch_dir(f"{output}/changes", batch_id))
+        if batch_id % snapshot_every == snapshot_every - 1:
+            snapshot = _daily_comments_up_to(spark, output, batch_id)
+            snapshot.write.mode("overwrite").parquet(_batch_dir(f"{output}/snapshots", batch_id))
+
+    stream = read_comment_stream(spark, source, files_per_batch).where(F.col("film_id").isNotNull())
+    comments = timely_unique_comments(stream.select("comment_id", "film_id", "posted_at"), late_days)
+    _run(comments.writeStream.outputMode("append").foreachBatch(write_changes), checkpoint)
+    return read_daily_comments(spark, output)
+
+
+def _daily_comments_up_to(spark: SparkSession, output: str, last_batch: int) -> DataFrame:
+    rows = _written_up_to(spark, output, last_batch, _DAILY_COMMENTS)
+    return rows.groupBy("film_id", "comment_date").agg(F.sum("comment_count").alias("comment_count"))
+
+
+def read_daily_comments(spark: SparkSession, output: str) -> DataFrame:
+    """The current comments per film and day written by :func:`run_daily_comments`."""
+    last = _last_batch(spark, output, _DAILY_COMMENTS)
+    if last is None:
+        return spark.createDataFrame([], _DAILY_COMMENTS)
+    return _daily_comments_up_to(spark, output, last)
+
+
 def run_top_words(
     spark: SparkSession,
     source: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import top_words, word_count
 from marquee.sources import FILM_COMMENTS_SCHEMA, fresh_dir
-from marquee.streaming.comments import run_comment_dedup, run_top_words, run_word_count
+from marquee.streaming.comments import run_comment_dedup, run_daily_comments, run_top_words, run_word_count
 
 T = datetime.datetime
 
@@ -119,3 +119,26 @@ def test_stream_word_counts_with_snapshots_equal_batch(spark):
     assert sorted(got.collect()) == sorted(word_count(rows).collect())
     snapshots = spark.read.parquet(f"{work}/out/snapshots").select("batch").distinct().collect()
     assert sorted(r[0] for r in snapshots) == [2, 5]
+
+
+def test_daily_comments_count_once_and_forget_old_ids_across_restarts(spark):
+    # Made-up comments: copies within and across files, one 29 days late, one without a film, one far too late.
+    batches = [
+        [(1, 1, T(2024, 3, 1, 23, 59), "a"), (1, 1, T(2024, 3, 1, 23, 59), "a"), (2, 1, T(2024, 3, 2), None)],
+        [(1, 1, T(2024, 3, 1, 23, 59), "a"), (3, 1, T(2024, 3, 31), ""), (4, None, T(2024, 3, 31), "a")],
+        [(2, 1, T(2024, 3, 2), None), (5, 1, T(2024, 3, 2), "late"), (6, 2, T(2024, 6, 1), "new")],
+        [(7, 2, T(2024, 6, 1), "new"), (1, 1, T(2024, 3, 1, 23, 59), "a"), (8, 2, T(2024, 5, 2), "in time")],
+        [(6, 2, T(2024, 6, 1), "new")],
+    ]
+    landing, work = fresh_dir(spark, "landing"), fresh_dir(spark, "days")
+    for start, end in ((0, 2), (2, 5), (5, 5)):
+        _land(spark, landing, batches[start:end], start)
+        got = run_daily_comments(spark, f"{landing}/*", f"{work}/out", f"{work}/cp", 30, 1, snapshot_every=2)
+    day = datetime.date
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, day(2024, 3, 1), 1),
+        (1, day(2024, 3, 2), 2),
+        (1, day(2024, 3, 31), 1),
+        (2, day(2024, 5, 2), 1),
+        (2, day(2024, 6, 1), 2),
+    ]
