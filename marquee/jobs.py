@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, profiling, words
-from marquee.plans import bursts, combinations, discovery, history, matches, quartiles, similar, users
+from marquee.plans import bursts, combinations, discovery, history, matches, quartiles, recommendations, similar, users
 from marquee.plans import catalog as cat
 from marquee.plans import comments as com
 from marquee.plans import export as exp
@@ -400,6 +400,12 @@ def user_activity(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_activity(read_table(spark, folder, "film_ratings"), _films(spark, folder))
 
 
+def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted beside given stars for each user's latest rating; recommended films are written next to them."""
+    ratings = read_table(spark, folder, "film_ratings")
+    return recommendations.write_recommendations(ratings, fresh_dir(spark, "film-recommendations"))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_distinct_words(_comments(spark, folder), "text", DISTINCT_WORDS_SKETCH_RSD)
 
