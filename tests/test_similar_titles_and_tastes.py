@@ -138,3 +138,10 @@ def test_similar_comments_equal_a_comparison_of_all_films(spark):
     assert len(want) >= 20
     assert {(r[0], r[1]): round(r[2], 9) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_films_that_share_words_are_not_shuffled(spark):
+    rows = [(i, i, CRAWLED, f"common w{i % 9}") for i in range(50)]
+    pairs = films_with_similar_comments(word_vectors(spark.createDataFrame(rows, FILM_COMMENTS_SCHEMA)))
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == sum(a % 9 == b % 9 for a, b in itertools.combinations(range(50), 2))
