@@ -77,9 +77,13 @@ def similar_texts(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
 
     def keyed(rows: DataFrame, keys, name: str) -> DataFrame:
         texts = rows.select(F.col(column).alias(name)).where(F.col(name) != "").distinct()
-        return texts.select(name, F.explode(keys(name)).alias("key"))
+        exploded = texts.select(name, F.explode(keys(name)).alias("key"))
+        # Texts that meet by an equal hash alone drop out when their edits are counted.
+        return exploded.select(name, F.xxhash64("key").alias("key"))
 
-    candidates = keyed(left, _left_keys, "left_text").join(keyed(right, _right_keys, "right_text"), "key")
+    # A text has dozens of keys, which the size of its table does not show; the hint keeps them from being broadcast.
+    right_keys = keyed(right, _right_keys, "right_text").hint("merge")
+    candidates = keyed(left, _left_keys, "left_text").join(right_keys, "key")
     longer = F.greatest(F.length("left_text"), F.length("right_text"))
     return (
         candidates.select("left_text", "right_text", F.levenshtein("left_text", "right_text").alias("edit_distance"))

@@ -37,9 +37,11 @@ def title_matches(films: DataFrame, export: DataFrame) -> DataFrame:
     )
     pairs = similar_texts(catalog.select("name"), entries.select(F.col("text_name").alias("name")), "name")
     gap = F.col("text_year") - F.col("year")
+    # The columns that are read look small next to the whole tables; neither catalog is to pass through the driver.
     return (
-        catalog.join(pairs, F.col("name") == F.col("left_text"))
-        .join(entries, F.col("right_text") == F.col("text_name"))
+        catalog.hint("merge")
+        .join(pairs, F.col("name") == F.col("left_text"))
+        .join(entries.hint("merge"), F.col("right_text") == F.col("text_name"))
         .select(
             "film_id",
             "title",

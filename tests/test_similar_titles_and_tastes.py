@@ -79,6 +79,14 @@ def test_width_case_and_blanks_of_titles_do_not_matter(spark):
     assert sorted((r["film_id"], r["text_film_id"], r["edit_distance"]) for r in got.collect()) == [(1, 7, 0), (2, 9, 0)]
 
 
+def test_no_catalog_is_broadcast_to_match_titles(spark):
+    films = spark.createDataFrame([film(1, "old")], FILMS_SCHEMA)
+    entries = spark.createDataFrame([(7, "Old", *[None] * 5)], FILM_TEXT_SCHEMA)
+    matches = title_matches(films.limit(1), entries.limit(1))
+    assert "Broadcast" not in matches._jdf.queryExecution().executedPlan().toString()
+    assert matches.count() == 1
+
+
 def test_genre_combinations_equal_a_count_of_all_subsets(spark):
     draw = random.Random(3)
     sets = [draw.sample("ABCDEF", draw.randrange(5)) for _ in range(120)]
