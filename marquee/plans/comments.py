@@ -38,8 +38,8 @@ def comment_word_count(comments: DataFrame) -> DataFrame:
 def comment_words_by_film(comments: DataFrame, n: int = WORDS_PER_FILM) -> DataFrame:
     """The ``n`` most used words of each film's comments (comments without a film left out).
 
-    Counting groups on (film, word), so the film that receives a tenth of all comments is spread
-    over many tasks by its words before its few top words are ranked.
+    The comments of a film are counted together; only the film that receives a tenth of all comments is
+    spread over many tasks, by its words, before its few top words are ranked.
     """
     return top_words_per_group(comments, "film_id", "text", n=n, rank_name="word_rank")
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from marquee.operators import words as word_operators
 from marquee.operators import (
     approx_distinct_words,
     approx_top_words,
@@ -67,6 +68,19 @@ def test_top_words_per_group_keeps_n_per_group(spark):
     assert got == [(1, 1, "x", 2), (1, 2, "y", 2), (2, 1, "q", 1)]
 
 
+def test_words_per_group_are_counted_in_more_tasks_if_there_is_more_text(spark, monkeypatch):
+    monkeypatch.setattr(word_operators, "TEXT_PER_TASK", 500)
+    # Made-up texts: one crowded group and many small ones.
+    rows = [(g if i % 2 else 0, f"w{i % 7} w{i % 3} w{g}") for g in range(1, 101) for i in range(20)]
+    top = top_words_per_group(spark.createDataFrame(rows, "g int, text string").repartition(3), "g", n=2)
+    counts = {}
+    for g, text in rows:
+        counts.setdefault(g, Counter()).update(text.split())
+    ranked = {g: sorted(c.items(), key=lambda x: (-x[1], x[0]))[:2] for g, c in counts.items()}
+    assert sorted(map(tuple, top.collect())) == [(g, k, *x) for g in sorted(ranked) for k, x in enumerate(ranked[g], 1)]
+    assert top.rdd.getNumPartitions() >= sum(len(text) for _, text in rows) // 500
+
+
 def test_word_count_on_comments_equals_python(spark, data_root):
     comments = spark.read.parquet(str(data_root / "odd" / "film_comments.parquet")).select("text")
     texts = [r[0] for r in comments.collect()]
