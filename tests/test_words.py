@@ -1,5 +1,6 @@
 """Word counting against a brute-force count in Python, and the approximate counts' bounds."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from marquee.operators import (
     top_words_per_group,
     word_count,
 )
+from marquee.plans.discovery import MIN_COUNT, string_counts
 
 # Made-up comment texts with odd separators, blanks, NULL, empty and repeated rows.
 TEXTS = [
@@ -149,3 +151,17 @@ def test_random_texts_split_like_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = {r["word"]: r["word_count"] for r in word_count(df).collect()}
     assert got == dict(_python_counts(texts))
+
+
+def test_rare_chinese_strings_are_left_out_before_they_are_stored(spark):
+    # Made-up comments: blanks inside words, other characters between them, a copy, an emoji and rare strings.
+    texts = ["电 影好看", "电影，好看!", "ok电影　好看😀好", "龥一电影好看", None, "", "片名电影好\n看", "电影a好看"] * 2
+    rows = [*enumerate(texts), (0, texts[0])]
+    want = Counter()
+    for text in texts:
+        for piece in re.findall("[\u4e00-\u9fff]+", re.sub(r"\s", "", text or "")):
+            want.update(piece[i : i + k] for i in range(len(piece)) for k in range(1, 5) if i + k <= len(piece))
+    counts = string_counts(spark.createDataFrame(rows, "comment_id long, text string").repartition(3)).collect()
+    got = {r["string"].to_bytes(8, "big", signed=True).decode("utf-16-be").strip("\0"): r["n"] for r in counts}
+    assert got == {s: n for s, n in want.items() if n >= MIN_COUNT or len(s) == 1}
+    assert len(got) < len(want)
